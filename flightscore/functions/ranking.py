@@ -93,3 +93,38 @@ def attach_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
         F.col("distinct_below").alias(f"{prefix}_dbelow"),
         F.col("n_distinct").alias(f"{prefix}_ndistinct"))
     return df.join(stats, [*group_cols, value_col], "left")
+
+
+def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float],
+                    group_cols: Sequence[str] = (), splits: int = 4) -> DataFrame:
+    """Exact quantiles with linear interpolation between order statistics (position
+    q x (n - 1) among the n non-null values, 0-based), per group or overall.
+
+    Built on `value_rank_stats`, so no single aggregation buffer has to hold every
+    distinct value: only the one or two values at each wanted position are kept.
+    Returns the group columns and one column per entry of `quantiles`; a group with no
+    non-null value is absent (callers left-join it).
+    """
+    g = list(group_cols)
+    src = df.select(*g, value_col)
+    if not g:
+        src = src.withColumn("_all", F.lit(0))
+        g_stats = ["_all"]
+    else:
+        g_stats = g
+    stats = value_rank_stats(src, g_stats, value_col, splits)
+
+    def holds(k):
+        return (F.col("n_below") <= k) & (k < F.col("n_below") + F.col("n_equal"))
+
+    aggs = []
+    for name, q in quantiles.items():
+        pos = F.lit(q) * (F.col("n_values") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        aggs += [F.max(F.when(holds(lo), F.col(value_col))).alias(f"_lo_{name}"),
+                 F.max(F.when(holds(hi), F.col(value_col))).alias(f"_hi_{name}"),
+                 F.max(pos - lo).alias(f"_fr_{name}")]
+    out = stats.groupBy(*g_stats).agg(*aggs)
+    cols = [F.col(f"_lo_{n}").cast("double") + F.col(f"_fr_{n}") * (F.col(f"_hi_{n}") - F.col(f"_lo_{n}"))
+            for n in quantiles]
+    return out.select(*g, *[c.alias(n) for c, n in zip(cols, quantiles)])

@@ -75,7 +75,7 @@ def batch_features(inputs: Inputs) -> DataFrame:
     return batch_feature_table(inputs).select(*BATCH_FEATURE_COLUMNS)
 
 
-def _daily_formulas(df: DataFrame) -> DataFrame:
+def _daily_formulas(df: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The `daily` feature formulas over flights carrying raw totals and `historical_delay`."""
     pax_raw, bags_raw = F.col("total_pax"), F.col("total_bags")
     has_pax, has_bags = F.col("_has_pax").isNotNull(), F.col("_has_bags").isNotNull()
@@ -105,6 +105,7 @@ def _daily_formulas(df: DataFrame) -> DataFrame:
         fx.aircraft_size_daily().alias("aircraft_size"),
         F.coalesce(F.col("abroad_daily"), F.lit(0)).cast("int").alias("is_international"),
         fx.high_stress(load, pressure, peak).alias("high_stress_flight"),
+        *keep,
     )
     return out
 
@@ -125,14 +126,22 @@ def daily_features(inputs: Inputs, as_of) -> DataFrame:
     return _daily_formulas(base)
 
 
-def daily_features_all_days(inputs: Inputs) -> DataFrame:
-    """The `daily` feature table for every non-null day at once, each day with its own
-    30-day lookback. Equal, row for row, to `daily_features` run day by day."""
-    flights = inputs.flights.where(F.col(DAY).isNotNull())
-    base = _attach_totals(flights, inputs.pnr_flights, inputs.bags, inputs.pnr_remarks, inputs.airports)
+def daily_features_all_days(inputs: Inputs, first_day=None, last_day=None,
+                            keep: list[str] | None = None) -> DataFrame:
+    """The `daily` feature table for every non-null day at once (optionally only days in
+    [first_day, last_day]), each day with its own 30-day lookback. Equal, row for row,
+    to `daily_features` run day by day. `keep` names extra flight columns to carry."""
+    in_range = F.col(DAY).isNotNull()
+    if first_day is not None:
+        in_range = in_range & (F.col(DAY) >= F.to_date(F.lit(str(first_day))))
+    if last_day is not None:
+        in_range = in_range & (F.col(DAY) <= F.to_date(F.lit(str(last_day))))
+    flights = inputs.flights.where(in_range)
+    base = _attach_totals(flights, inputs.pnr_flights.where(in_range), inputs.bags.where(in_range),
+                          inputs.pnr_remarks, inputs.airports)
     hist = trailing_route_delay_all_days(inputs.flights)
     base = base.join(hist, [*ROUTE, DAY], "left")
-    return _daily_formulas(base)
+    return _daily_formulas(base, keep or [])
 
 
 # Reference SQL (DuckDB dialect) for the batch feature table, used by the tests as an
