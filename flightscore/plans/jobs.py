@@ -380,11 +380,11 @@ def standardize_features(spark, tables_dir):
 
 
 def random_forest_model(spark, tables_dir):
-    return models.Holdout(_scored(spark, tables_dir)).accuracy("rf_predicted_difficult")
+    return models.Holdout(_scored(spark, tables_dir), fit=("forest",)).accuracy("rf_predicted_difficult")
 
 
 def gradient_boosting_model(spark, tables_dir):
-    return models.Holdout(_scored(spark, tables_dir)).accuracy("gb_predicted_difficult")
+    return models.Holdout(_scored(spark, tables_dir), fit=("boosting",)).accuracy("gb_predicted_difficult")
 
 
 def holdout_predictions(spark, tables_dir):
