@@ -127,17 +127,23 @@ def daily_features(inputs: Inputs, as_of) -> DataFrame:
 
 
 def daily_features_all_days(inputs: Inputs, first_day=None, last_day=None,
-                            keep: list[str] | None = None) -> DataFrame:
+                            keep: list[str] | None = None, days: DataFrame | None = None) -> DataFrame:
     """The `daily` feature table for every non-null day at once (optionally only days in
-    [first_day, last_day]), each day with its own 30-day lookback. Equal, row for row,
-    to `daily_features` run day by day. `keep` names extra flight columns to carry."""
+    [first_day, last_day], or only the days listed in the one-column table `days`), each
+    day with its own 30-day lookback. Equal, row for row, to `daily_features` run day
+    by day. `keep` names extra flight columns to carry."""
     in_range = F.col(DAY).isNotNull()
     if first_day is not None:
         in_range = in_range & (F.col(DAY) >= F.to_date(F.lit(str(first_day))))
     if last_day is not None:
         in_range = in_range & (F.col(DAY) <= F.to_date(F.lit(str(last_day))))
-    flights = inputs.flights.where(in_range)
-    base = _attach_totals(flights, inputs.pnr_flights.where(in_range), inputs.bags.where(in_range),
+
+    def pick(df: DataFrame) -> DataFrame:
+        df = df.where(in_range)
+        return df if days is None else df.join(days.select(DAY), DAY, "left_semi")
+
+    flights = pick(inputs.flights)
+    base = _attach_totals(flights, pick(inputs.pnr_flights), pick(inputs.bags),
                           inputs.pnr_remarks, inputs.airports)
     hist = trailing_route_delay_all_days(inputs.flights)
     base = base.join(hist, [*ROUTE, DAY], "left")
