@@ -21,7 +21,11 @@ from flightscore.sources.exports import (
     read_csv_export, read_day_partitions, stored_days, write_csv_export, write_day_partitions,
 )
 from flightscore.sources.storage import materialize, work_dir
+from flightscore.sources import raw
 from flightscore.sources.tables import load_inputs, read_table
+from flightscore.streaming import bags as bags_stream
+from flightscore.streaming import daily as daily_stream
+from flightscore.streaming import status
 
 SCORE_EXPORT_COLUMNS = [*KEY, "scheduled_departure_station_code", "scheduled_arrival_station_code",
                         "scheduled_departure_datetime_local", *FEATURES, "difficulty_score", "daily_rank",
@@ -149,3 +153,44 @@ def morning_report_run(spark: SparkSession, tables_dir: str, as_of: str = jobs.D
     for name, df in published.items():
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "reports", as_of, name))
     return stored.where(F.col(DAY).between(F.to_date(F.lit(as_of)), F.to_date(F.lit(tomorrow))))
+
+
+# ---------------------------------------------------------------- raw text ingest
+
+
+def raw_flights_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type the text flight exports, append the usable lines to a flight store and write
+    the unusable ones to a quarantine folder; returns the typed lines."""
+    out = _out(spark, out_dir, "raw-ingest")
+    raw_lines = read_table(spark, tables_dir, "flights_raw")
+    typed = raw.ingest_flights(raw_lines)
+    typed.write.mode("append").parquet(os.path.join(out, "flights"))
+    raw.quarantined_lines(raw_lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return typed
+
+
+def raw_flights_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of the text exports whose departure day is unusable, written with file and line."""
+    out = _out(spark, out_dir, "raw-ingest")
+    q = raw.quarantined_lines(read_table(spark, tables_dir, "flights_raw"))
+    q.write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return spark.read.parquet(os.path.join(out, "quarantine"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def flight_status_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return status.flight_status_latest(spark, tables_dir, _out(spark, out_dir, "status"))
+
+
+def flight_status_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return status.flight_status_upsert(spark, tables_dir, _out(spark, out_dir, "status-upsert"))
+
+
+def streaming_bag_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return bags_stream.streaming_bag_totals(spark, tables_dir, _out(spark, out_dir, "bag-stream"))
+
+
+def streaming_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return daily_stream.streaming_daily_scores(spark, tables_dir, _out(spark, out_dir, "daily-stream"))
