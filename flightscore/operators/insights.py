@@ -192,11 +192,14 @@ def delay_box_stats(scored: DataFrame, splits: int = 4) -> DataFrame:
     return stats
 
 
-def rank_variance(ranked: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Sample variance of each feature's within-day rank, smallest first."""
-    wide = ranked.agg(*[F.var_samp(f"{f}_rank").alias(f) for f in features])
+def rank_variance(ranked: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Sample variance of each rank column (default: the twelve `<feature>_rank`),
+    named without the `_rank` suffix, smallest first."""
+    columns = columns or [f"{f}_rank" for f in FEATURES]
+    names = [c[:-len("_rank")] if c.endswith("_rank") else c for c in columns]
+    wide = ranked.agg(*[F.var_samp(c).alias(f"v{i}") for i, c in enumerate(columns)])
     long = wide.select(F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).alias("variance")) for f in features])))
+        F.struct(F.lit(n).alias("feature"), F.col(f"v{i}").alias("variance")) for i, n in enumerate(names)])))
     return long.orderBy(F.asc_nulls_first("variance"), "feature")
 
 
