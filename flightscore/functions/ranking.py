@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 
 def value_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                     splits: int = 1, accuracy: int = 10000) -> DataFrame:
+                     splits: int = 1, accuracy: int | None = None) -> DataFrame:
     """For each distinct non-null value of `value_col` within each group return
 
     - ``n_below``: rows of the group with a smaller value,
@@ -41,6 +41,9 @@ def value_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
     vals = df.where(keep).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("n_equal"))
 
     if splits > 1:
+        # Cut points only route values to ranges, so a coarse sketch is enough: its
+        # rank error of 1/accuracy is a small fraction of one range.
+        accuracy = accuracy or 50 * splits
         cut_at = [i / splits for i in range(1, splits)]
         cuts = vals.groupBy(*g).agg(
             F.percentile_approx(value_col, cut_at, accuracy).alias("_cuts"))

@@ -213,3 +213,85 @@ SELECT company_id, flight_number, scheduled_departure_date_local, scheduled_depa
          AS high_stress_flight
 FROM k
 """
+
+
+# Reference SQL (DuckDB dialect) for the daily feature table of every day: the trailing
+# route delay is a range self-join of the flights instead of a running window.
+DAILY_FEATURES_ALL_DAYS_SQL = """
+WITH pax AS (
+  SELECT company_id, flight_number, scheduled_departure_date_local,
+         SUM(total_pax) AS p, COALESCE(SUM(lap_child_count), 0) AS lap,
+         COUNT(*) FILTER (WHERE is_child = 'Y') AS ch,
+         COUNT(*) FILTER (WHERE is_stroller_user = 'Y') AS st
+  FROM pnr_flights
+  WHERE company_id IS NOT NULL AND flight_number IS NOT NULL AND scheduled_departure_date_local IS NOT NULL
+  GROUP BY 1, 2, 3),
+bg AS (
+  SELECT company_id, flight_number, scheduled_departure_date_local,
+         COUNT(bag_tag_unique_number) AS b, COUNT(*) FILTER (WHERE bag_type = 'Transfer') AS t
+  FROM bags
+  WHERE company_id IS NOT NULL AND flight_number IS NOT NULL AND scheduled_departure_date_local IS NOT NULL
+  GROUP BY 1, 2, 3),
+ssr AS (SELECT flight_number, COUNT(special_service_request) AS s FROM pnr_remarks
+        WHERE flight_number IS NOT NULL GROUP BY 1),
+ap AS (SELECT airport_iata_code,
+              MAX(CASE WHEN iso_country_code IS NOT NULL AND iso_country_code <> 'US' THEN 1 ELSE 0 END) AS abroad
+       FROM airports WHERE airport_iata_code IS NOT NULL GROUP BY 1),
+rd AS (SELECT DISTINCT company_id, flight_number, scheduled_departure_station_code AS o,
+                       scheduled_arrival_station_code AS a, scheduled_departure_date_local AS d
+       FROM flights
+       WHERE company_id IS NOT NULL AND flight_number IS NOT NULL AND scheduled_departure_station_code IS NOT NULL
+         AND scheduled_arrival_station_code IS NOT NULL AND scheduled_departure_date_local IS NOT NULL),
+hist AS (
+  SELECT rd.company_id, rd.flight_number, rd.o, rd.a, rd.d,
+         AVG(CAST(date_diff('second', h.scheduled_departure_datetime_local, h.actual_departure_datetime_local) AS DOUBLE) / 60) AS hd
+  FROM rd JOIN flights h
+    ON h.company_id = rd.company_id AND h.flight_number = rd.flight_number
+   AND h.scheduled_departure_station_code = rd.o AND h.scheduled_arrival_station_code = rd.a
+   AND h.scheduled_departure_date_local BETWEEN rd.d - INTERVAL 30 DAY AND rd.d - INTERVAL 1 DAY
+   AND h.actual_departure_datetime_local IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5),
+j AS (
+  SELECT f.*, pax.p AS pax_raw, COALESCE(pax.p, 0) AS total_pax, COALESCE(pax.lap, 0) AS lap,
+         COALESCE(pax.ch, 0) AS ch, COALESCE(pax.st, 0) AS st, bg.b AS bags_raw,
+         COALESCE(bg.b, 0) AS total_bags, COALESCE(bg.t, 0) AS transfer_bags,
+         COALESCE(ssr.s, 0) AS total_ssr, COALESCE(ap.abroad, 0) AS abroad, COALESCE(hist.hd, 0.0) AS historical_delay,
+         pax.company_id IS NOT NULL AS has_pax, bg.company_id IS NOT NULL AS has_bags,
+         CAST(hour(f.scheduled_departure_datetime_local) AS INTEGER) AS hour
+  FROM flights f
+  LEFT JOIN pax USING (company_id, flight_number, scheduled_departure_date_local)
+  LEFT JOIN bg USING (company_id, flight_number, scheduled_departure_date_local)
+  LEFT JOIN ssr USING (flight_number)
+  LEFT JOIN ap ON f.scheduled_arrival_station_code = ap.airport_iata_code
+  LEFT JOIN hist ON hist.company_id = f.company_id AND hist.flight_number = f.flight_number
+    AND hist.o = f.scheduled_departure_station_code AND hist.a = f.scheduled_arrival_station_code
+    AND hist.d = f.scheduled_departure_date_local
+  WHERE f.scheduled_departure_date_local IS NOT NULL),
+k AS (
+  SELECT *,
+    CASE WHEN scheduled_ground_time_minutes > 0 THEN CAST(minimum_turn_minutes AS DOUBLE) / scheduled_ground_time_minutes
+         ELSE 2.0 END AS ground_time_pressure,
+    CASE WHEN scheduled_ground_time_minutes < minimum_turn_minutes THEN 1 ELSE 0 END AS insufficient_ground_time,
+    CASE WHEN total_seats = 0 THEN NULL ELSE CAST(total_pax AS DOUBLE) / total_seats END AS load_factor,
+    CAST(lap + 0.5 * ch + 0.7 * st AS DOUBLE) AS family_complexity,
+    CASE WHEN NOT has_pax THEN CAST(total_bags AS DOUBLE) WHEN pax_raw = 0 THEN NULL
+         ELSE CAST(total_bags AS DOUBLE) / pax_raw END AS bags_per_pax,
+    CASE WHEN NOT has_bags THEN 0.0 WHEN bags_raw = 0 THEN NULL
+         ELSE CAST(transfer_bags AS DOUBLE) / bags_raw END AS transfer_bag_pct,
+    CASE WHEN NOT has_pax THEN CAST(total_ssr AS DOUBLE) WHEN pax_raw = 0 THEN NULL
+         ELSE CAST(total_ssr AS DOUBLE) / pax_raw END AS ssr_intensity,
+    CASE WHEN hour BETWEEN 6 AND 9 OR hour BETWEEN 16 AND 20 THEN 1 ELSE 0 END AS is_peak_hour,
+    CASE WHEN total_seats <= 50 THEN 1 WHEN total_seats <= 150 THEN 2 WHEN total_seats <= 300 THEN 3 ELSE 4 END
+      AS aircraft_size,
+    CAST(abroad AS INTEGER) AS is_international
+  FROM j)
+SELECT company_id, flight_number, scheduled_departure_date_local, scheduled_departure_station_code,
+       scheduled_arrival_station_code, scheduled_departure_datetime_local, actual_departure_datetime_local,
+       CAST(total_pax AS BIGINT) AS total_pax, CAST(total_bags AS BIGINT) AS total_bags,
+       CAST(total_ssr AS BIGINT) AS total_ssr, ground_time_pressure, insufficient_ground_time, load_factor,
+       family_complexity, bags_per_pax, transfer_bag_pct, ssr_intensity, historical_delay, is_peak_hour,
+       aircraft_size, is_international,
+       CASE WHEN load_factor > 0.85 AND ground_time_pressure > 1 AND is_peak_hour = 1 THEN 1 ELSE 0 END
+         AS high_stress_flight
+FROM k
+"""

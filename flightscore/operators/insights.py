@@ -15,7 +15,10 @@ from flightscore.functions.features import DAY, DEST, FEATURES
 from flightscore.functions.numeric import ratio, round_half_away
 from flightscore.functions.ranking import exact_quantiles
 
-DIFFICULT = F.col("difficulty_class") == "Difficult"
+
+def _difficult() -> F.Column:
+    return F.col("difficulty_class") == "Difficult"
+
 CLASSES = ["Easy", "Medium", "Difficult"]
 
 
@@ -27,7 +30,7 @@ def destination_difficulty(scored: DataFrame, k: int = 10) -> DataFrame:
     """Top-k destinations by mean score (rounded to 2 places before ranking)."""
     agg = (scored.where(F.col(DEST).isNotNull()).groupBy(F.col(DEST).alias("destination")).agg(
         F.avg("difficulty_score").alias("a"), F.stddev_samp("difficulty_score").alias("s"),
-        F.count(F.lit(1)).alias("flight_count"), _share(DIFFICULT).alias("d"),
+        F.count(F.lit(1)).alias("flight_count"), _share(_difficult()).alias("d"),
         F.avg("delay_minutes").alias("dl"), F.avg("load_factor").alias("lf"),
         F.avg("ground_time_pressure").alias("gp")))
     out = agg.select(
@@ -42,7 +45,7 @@ def driver_prevalence(scored: DataFrame, splits: int = 4) -> DataFrame:
     """Share of Difficult flights meeting each of eight operational conditions."""
     p = exact_quantiles(scored.select("bags_per_pax"), "bags_per_pax", {"pb": 0.75}, splits=splits).crossJoin(
         exact_quantiles(scored.select("ssr_intensity"), "ssr_intensity", {"ps": 0.75}, splits=splits))
-    d = scored.where(DIFFICULT).crossJoin(F.broadcast(p))
+    d = scored.where(_difficult()).crossJoin(F.broadcast(p))
     conditions = [
         ("Ground Time Issues", F.col("insufficient_ground_time") == 1),
         ("High Load (>85%)", F.col("load_factor") > 0.85),
@@ -62,7 +65,7 @@ def driver_prevalence(scored: DataFrame, splits: int = 4) -> DataFrame:
 
 
 def primary_driver_counts(scored: DataFrame, k: int | None = None) -> DataFrame:
-    out = (scored.where(DIFFICULT).groupBy("primary_driver")
+    out = (scored.where(_difficult()).groupBy("primary_driver")
            .agg(F.count(F.lit(1)).cast("long").alias("difficult_flights"))
            .orderBy(F.desc("difficult_flights"), "primary_driver"))
     return out.limit(k) if k else out
@@ -72,7 +75,7 @@ def hourly_pattern(scored: DataFrame) -> DataFrame:
     return (scored.where(F.col("hour").isNotNull()).groupBy("hour").agg(
         F.avg("difficulty_score").alias("avg_difficulty_score"),
         F.stddev_samp("difficulty_score").alias("std_difficulty_score"),
-        _share(DIFFICULT).alias("difficult_share")).orderBy("hour"))
+        _share(_difficult()).alias("difficult_share")).orderBy("hour"))
 
 
 def class_performance(scored: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def class_performance(scored: DataFrame) -> DataFrame:
 
 
 def difficult_destination_counts(scored: DataFrame, k: int = 10) -> DataFrame:
-    return (scored.where(DIFFICULT & F.col(DEST).isNotNull()).groupBy(F.col(DEST).alias("destination"))
+    return (scored.where(_difficult() & F.col(DEST).isNotNull()).groupBy(F.col(DEST).alias("destination"))
             .agg(F.count(F.lit(1)).cast("long").alias("difficult_flights"))
             .orderBy(F.desc("difficult_flights"), "destination").limit(k))
 
@@ -206,12 +209,12 @@ def rank_variance(ranked: DataFrame, columns: list[str] | None = None) -> DataFr
 def summary_stats(scored: DataFrame) -> DataFrame:
     return scored.agg(
         F.count(F.lit(1)).cast("long").alias("total_flights"),
-        F.count_if(DIFFICULT).cast("long").alias("difficult_flights"),
+        F.count_if(_difficult()).cast("long").alias("difficult_flights"),
         F.count_if(F.col("difficulty_class") == "Medium").cast("long").alias("medium_flights"),
         F.count_if(F.col("difficulty_class") == "Easy").cast("long").alias("easy_flights"),
         F.avg("difficulty_score").alias("avg_difficulty_score"),
         F.avg("delay_minutes").alias("avg_delay_all"),
-        F.avg(F.when(DIFFICULT, F.col("delay_minutes"))).alias("avg_delay_difficult"),
+        F.avg(F.when(_difficult(), F.col("delay_minutes"))).alias("avg_delay_difficult"),
         F.avg("load_factor").alias("avg_load_factor"),
         F.count_if(F.col("insufficient_ground_time") == 1).cast("long").alias("insufficient_ground_time_flights"),
         F.count_if(F.col("is_international") == 1).cast("long").alias("international_flights"))
@@ -224,7 +227,7 @@ def repeat_difficult_flights(scored: DataFrame) -> DataFrame:
     plain counts over a table no larger than the flight table."""
     per_day = (scored.where(F.col(DAY).isNotNull())
                .groupBy("company_id", "flight_number", DAY)
-               .agg(F.max(DIFFICULT.cast("int")).alias("dd"), F.sum("difficulty_score").alias("ss"),
+               .agg(F.max(_difficult().cast("int")).alias("dd"), F.sum("difficulty_score").alias("ss"),
                     F.count(F.lit(1)).alias("nn")))
     return per_day.groupBy("company_id", "flight_number").agg(
         F.count(F.lit(1)).cast("long").alias("days_flown"),
@@ -234,7 +237,7 @@ def repeat_difficult_flights(scored: DataFrame) -> DataFrame:
 
 
 def weekly_driver_trend(scored: DataFrame) -> DataFrame:
-    d = scored.where(DIFFICULT & F.col(DAY).isNotNull()).withColumn("week_start", F.trunc(DAY, "week"))
+    d = scored.where(_difficult() & F.col(DAY).isNotNull()).withColumn("week_start", F.trunc(DAY, "week"))
     counts = d.groupBy("week_start", "primary_driver").agg(F.count(F.lit(1)).cast("long").alias("difficult_flights"))
     weekly = counts.groupBy("week_start").agg(F.sum("difficult_flights").alias("_w"))
     return (counts.join(weekly, "week_start")
@@ -262,8 +265,8 @@ def recommendations(scored: DataFrame, splits: int = 4) -> DataFrame:
     fn = F.col("flight_number")
     g = df.agg(
         _share(tight).alias("tight_share"), F.count_distinct(F.when(tight, fn)).alias("tight_n"),
-        ratio(F.count_if(peak & DIFFICULT), F.count_if(peak)).alias("peak_share"),
-        F.count_distinct(F.when(peak & DIFFICULT, fn)).alias("peak_n"),
+        ratio(F.count_if(peak & _difficult()), F.count_if(peak)).alias("peak_share"),
+        F.count_distinct(F.when(peak & _difficult(), fn)).alias("peak_n"),
         F.count_if(full).alias("full_rows"), F.avg(F.when(full, F.col("delay_minutes"))).alias("full_delay"),
         F.count_distinct(F.when(full, fn)).alias("full_n"),
         F.count_if(ssr_high).alias("ssr_rows"), F.count_distinct(F.when(ssr_high, fn)).alias("ssr_n"),
@@ -316,8 +319,8 @@ def recommendations(scored: DataFrame, splits: int = 4) -> DataFrame:
 
 
 def business_impact_terms(scored: DataFrame, daily_flights: float = 580, days: float = 365) -> DataFrame:
-    return scored.agg(ratio(F.count_if(DIFFICULT), F.count(F.lit(1))).alias("difficult_share"),
-                      F.avg(F.when(DIFFICULT, F.col("delay_minutes"))).alias("avg_difficult_delay")
+    return scored.agg(ratio(F.count_if(_difficult()), F.count(F.lit(1))).alias("difficult_share"),
+                      F.avg(F.when(_difficult(), F.col("delay_minutes"))).alias("avg_difficult_delay")
                       ).withColumn("difficult_flights_annual",
                                    F.lit(float(daily_flights)) * F.col("difficult_share") * F.lit(float(days)))
 
@@ -343,7 +346,7 @@ def impact_sensitivity(scored: DataFrame, rates=(0.10, 0.15, 0.20, 0.25), cost_p
 
 def baseline_comparison(scored: DataFrame, q: float = 0.8, splits: int = 4) -> DataFrame:
     """Two one-feature rules against the Difficult label: above the feature's P80."""
-    label = DIFFICULT
+    label = _difficult()
     parts = []
     for name in ["load_factor", "historical_delay"]:
         th = exact_quantiles(scored.select(name), name, {"t": q}, splits=splits)

@@ -15,7 +15,9 @@ Every statistic comes from `value_rank_stats`, which splits a day over several t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,10 +32,18 @@ BATCH_NULLABLE = ("ground_time_pressure", "load_factor")
 RESULT_COLUMNS = ["difficulty_score", "daily_rank", "daily_percentile", "difficulty_class"]
 
 
+# Rows of the ranked table per value range: a range is what one window task sorts.
+ROWS_PER_RANGE = 2_000_000
+
+
 def default_splits(df: DataFrame) -> int:
-    """Value ranges per day for continuous features: session setting
-    `flightscore.rank.splits`, 4 when unset."""
-    return int(df.sparkSession.conf.get("flightscore.rank.splits", "4"))
+    """Value ranges per (day, feature): the session setting `flightscore.rank.splits`
+    when given, else one range per ROWS_PER_RANGE rows of `df` (which should be a
+    materialized table, so counting it reads only file footers)."""
+    named = df.sparkSession.conf.get("flightscore.rank.splits", None)
+    if named:
+        return int(named)
+    return max(1, min(4096, math.ceil(df.count() / ROWS_PER_RANGE)))
 
 
 def _dec(c: Column) -> Column:
@@ -85,6 +95,43 @@ def _score_stats(per_row: DataFrame, splits: int) -> DataFrame:
     return attach_rank_stats(per_row, [DAY], "_z", "_s", splits)
 
 
+def _window_feature_stats(table: DataFrame, features: list[str]) -> DataFrame:
+    """The same per-row statistics as `_feature_stats_by_row`, from day windows over
+    the rows themselves: one exchange on the day, then one sort per feature. Used when
+    a day fits comfortably in one task."""
+    day = Window.partitionBy(DAY)
+    cols = []
+    for i, f in enumerate(features):
+        w = day.orderBy(F.col(f).asc_nulls_last())
+        present = F.col(f).isNotNull() & F.col(DAY).isNotNull()
+        cols += [F.when(present, F.rank().over(w) - 1).alias(f"_r{i}_below"),
+                 F.when(present, F.count(F.lit(1)).over(w.rangeBetween(0, 0))).alias(f"_r{i}_equal"),
+                 F.count(f).over(day).alias(f"_c{i}")]
+    return table.select("*", *cols, F.count(F.lit(1)).over(day).alias("_n"))
+
+
+def _with_feature_stats(table: DataFrame, features: list[str], splits: int) -> DataFrame:
+    if splits == 1:
+        return _window_feature_stats(table, features)
+    stats = _feature_stats_by_row(table, features, splits).drop(DAY)
+    return table.join(stats, ROW_ID, "left")
+
+
+def _score_standing(df: DataFrame, splits: int) -> DataFrame:
+    """Add `_higher` (rows of the day with a larger `_z`), `_equal` and `_dhigher`
+    (distinct larger values) for rows with a day."""
+    has_day = F.col(DAY).isNotNull()
+    if splits == 1:
+        w = Window.partitionBy(DAY).orderBy(F.col("_z").desc())
+        return df.select("*", F.when(has_day, F.rank().over(w) - 1).alias("_higher"),
+                         F.when(has_day, F.count(F.lit(1)).over(w.rangeBetween(0, 0))).alias("_equal"),
+                         F.when(has_day, F.dense_rank().over(w) - 1).alias("_dhigher"))
+    df = attach_rank_stats(materialize(df), [DAY], "_z", "_s", splits)
+    return df.select("*", (F.col("_n") - F.col("_s_below") - F.col("_s_equal")).alias("_higher"),
+                     F.col("_s_equal").alias("_equal"),
+                     (F.col("_s_ndistinct") - F.col("_s_dbelow") - 1).alias("_dhigher"))
+
+
 def rank_batch(table: DataFrame, features: list[str] = FEATURES,
                nullable: tuple[str, ...] = BATCH_NULLABLE, splits: int | None = None) -> DataFrame:
     """Add `<feature>_rank` for every feature and the five batch results.
@@ -92,10 +139,10 @@ def rank_batch(table: DataFrame, features: list[str] = FEATURES,
     `table` must carry a row id (`with_row_id`) fixed by materializing it.
     """
     splits = default_splits(table) if splits is None else splits
-    per_row = _feature_stats_by_row(table, features, splits)
+    df = _with_feature_stats(table, features, splits)
 
-    n = _dec(F.col("_n"))
-    nn = {f: _dec(F.greatest(F.col(f"_c{features.index(f)}"), F.lit(1))) for f in nullable}
+    n = _dec(F.greatest(F.coalesce(F.col("_n"), F.lit(1)), F.lit(1)))
+    nn = {f: _dec(F.greatest(F.coalesce(F.col(f"_c{features.index(f)}"), F.lit(1)), F.lit(1))) for f in nullable}
     prod_all = F.lit(1).cast(DEC)
     for f in nullable:
         prod_all = prod_all * nn[f]
@@ -112,42 +159,31 @@ def rank_batch(table: DataFrame, features: list[str] = FEATURES,
             for g in nullable:
                 if g != f:
                     others = others * nn[g]
-            s = F.when(present, m).otherwise(denom) * others
+            sc = F.when(present, m).otherwise(denom) * others
         else:
             denom = n
-            s = F.when(present, m).otherwise(n) * prod_all
-        scaled.append(s)
+            sc = F.when(present, m).otherwise(n) * prod_all
+        scaled.append(sc)
         ranks.append(F.when(present, m.cast("double") / (denom.cast("double") * 2.0))
                      .otherwise(F.lit(0.5)).alias(f"{f}_rank"))
 
-    per_row = per_row.select(ROW_ID, DAY, "_n", *ranks, F.array(*scaled).alias("_scaled"),
-                             (n * prod_all * F.lit(24).cast(DEC)).cast("double").alias("_den"))
+    df = df.select("*", *ranks, F.array(*scaled).alias("_scaled"),
+                   (n * prod_all * F.lit(24).cast(DEC)).cast("double").alias("_den"))
     names = F.array(*[F.lit(f) for f in features])
-    per_row = per_row.select(
-        ROW_ID, DAY, "_n", "_den", *[f"{f}_rank" for f in features],
-        F.aggregate("_scaled", F.lit(0).cast(DEC), lambda acc, x: acc + x).alias("_z"),
-        F.element_at(names, F.array_position("_scaled", F.array_max("_scaled")).cast("int")).alias("primary_driver"))
-    per_row = _score_stats(materialize(per_row), splits)
-    day_n = F.col("_n")
-    higher = day_n - F.col("_s_below") - F.col("_s_equal")
-    distinct_higher = F.col("_s_ndistinct") - F.col("_s_dbelow") - 1
-    results = per_row.select(
-        ROW_ID, *[f"{f}_rank" for f in features], "primary_driver",
-        (F.col("_z").cast("double") * 100.0 / F.col("_den")).alias("difficulty_score"),
-        (distinct_higher + 1).cast("int").alias("daily_rank"),
-        ((higher.cast("double") + (F.col("_s_equal") + 1).cast("double") / 2.0) / day_n.cast("double"))
-        .alias("daily_percentile"))
-    out = table.join(results, ROW_ID, "left")
-    # Rows without a day are not ranked: every feature ranks 0.5, the score is 50.
-    no_day = F.col("difficulty_score").isNull()
-    out = out.select(
-        *[c for c in table.columns],
-        *[F.coalesce(F.col(f"{f}_rank"), F.lit(0.5)).alias(f"{f}_rank") for f in features],
-        F.when(no_day, F.lit(50.0)).otherwise(F.col("difficulty_score")).alias("difficulty_score"),
-        "daily_rank", "daily_percentile",
-        difficulty_class(F.col("daily_percentile")).alias("difficulty_class"),
-        F.when(no_day, F.lit(features[0])).otherwise(F.col("primary_driver")).alias("primary_driver"))
-    return out
+    df = df.select("*", F.aggregate("_scaled", F.lit(0).cast(DEC), lambda acc, x: acc + x).alias("_z"),
+                   F.element_at(names, F.array_position("_scaled", F.array_max("_scaled")).cast("int"))
+                   .alias("_driver"))
+    df = _score_standing(df, splits)
+    has_day = F.col(DAY).isNotNull()
+    pct = (F.col("_higher").cast("double") + (F.col("_equal") + 1).cast("double") / 2.0) / F.col("_n").cast("double")
+    out = df.select(
+        *table.columns, *[f"{f}_rank" for f in features],
+        F.when(has_day, F.col("_z").cast("double") * 100.0 / F.col("_den")).otherwise(F.lit(50.0))
+        .alias("difficulty_score"),
+        F.when(has_day, F.col("_dhigher") + 1).cast("int").alias("daily_rank"),
+        F.when(has_day, pct).alias("daily_percentile"),
+        F.when(has_day, F.col("_driver")).otherwise(F.lit(features[0])).alias("primary_driver"))
+    return out.withColumn("difficulty_class", difficulty_class(F.col("daily_percentile")))
 
 
 def rank_daily(table: DataFrame, features: list[str] = FEATURES,
@@ -158,23 +194,20 @@ def rank_daily(table: DataFrame, features: list[str] = FEATURES,
     `table` must carry a row id (`with_row_id`) fixed by materializing it.
     """
     splits = default_splits(table) if splits is None else splits
-    per_row = _feature_stats_by_row(table, features, splits)
+    df = _with_feature_stats(table.where(F.col(DAY).isNotNull()), features, splits)
     terms = [F.coalesce(F.col(f"_r{i}_below"), F.col(f"_c{i}")) for i in range(len(features))]
     z = terms[0]
     for t in terms[1:]:
         z = z + t
-    per_row = per_row.select(ROW_ID, DAY, "_n", z.cast("long").alias("_z"))
-    per_row = _score_stats(materialize(per_row), splits)
+    df = _score_standing(df.select("*", z.cast("long").alias("_z")), splits)
     n = F.col("_n")
-    higher = n - F.col("_s_below") - F.col("_s_equal")
-    results = per_row.select(
-        ROW_ID,
+    out = df.select(
+        *table.columns,
         F.when(n > 1, F.col("_z").cast("double") * 100.0 / ((n - 1) * len(features)).cast("double"))
         .otherwise(F.lit(0.0)).alias("difficulty_score"),
-        (higher + 1).cast("int").alias("daily_rank"),
-        F.when(n > 1, higher.cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
+        (F.col("_higher") + 1).cast("int").alias("daily_rank"),
+        F.when(n > 1, F.col("_higher").cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
         .alias("daily_percentile"))
-    out = table.where(F.col(DAY).isNotNull()).join(results, ROW_ID)
     return out.withColumn("difficulty_class", difficulty_class(F.col("daily_percentile")))
 
 
@@ -236,3 +269,31 @@ FROM standing
 # Reference SQL (DuckDB dialect) for `batch_scores`: ranks are written as the mean row
 # number of each tie group, a different route to the same average-of-ties percentile.
 BATCH_SCORES_SQL = _batch_scores_sql()
+
+
+def _daily_scores_sql() -> str:
+    from flightscore.operators.features import DAILY_FEATURES_ALL_DAYS_SQL
+    terms = " + ".join(
+        f"(CASE WHEN {f} IS NULL THEN COUNT({f}) OVER (PARTITION BY scheduled_departure_date_local) "
+        f"ELSE RANK() OVER (PARTITION BY scheduled_departure_date_local ORDER BY {f}) - 1 END)"
+        for f in FEATURES)
+    return f"""
+WITH feat AS ({DAILY_FEATURES_ALL_DAYS_SQL}),
+summed AS (SELECT *, {terms} AS r, COUNT(*) OVER (PARTITION BY scheduled_departure_date_local) AS n FROM feat),
+scored AS (SELECT *, CASE WHEN n > 1 THEN 100.0 * r / (12 * (n - 1)) ELSE 0.0 END AS difficulty_score FROM summed),
+standing AS (SELECT *, RANK() OVER (PARTITION BY scheduled_departure_date_local ORDER BY r DESC) AS rk FROM scored)
+SELECT company_id, flight_number, scheduled_departure_date_local, scheduled_departure_station_code,
+       scheduled_arrival_station_code, scheduled_departure_datetime_local, actual_departure_datetime_local,
+       total_pax, total_bags, total_ssr, {", ".join(FEATURES)},
+       CAST(difficulty_score AS DOUBLE) AS difficulty_score, CAST(rk AS INTEGER) AS daily_rank,
+       CASE WHEN n > 1 THEN CAST(rk - 1 AS DOUBLE) / (n - 1) ELSE 0.0 END AS daily_percentile,
+       CASE WHEN (CASE WHEN n > 1 THEN CAST(rk - 1 AS DOUBLE) / (n - 1) ELSE 0.0 END) <= 0.2 THEN 'Difficult'
+            WHEN (CASE WHEN n > 1 THEN CAST(rk - 1 AS DOUBLE) / (n - 1) ELSE 0.0 END) <= 0.7 THEN 'Medium'
+            ELSE 'Easy' END AS difficulty_class
+FROM standing
+"""
+
+
+# Reference SQL (DuckDB dialect) for `daily_scores`: percent ranks written with RANK and
+# the null rule spelled out, over the range-join statement of the daily features.
+DAILY_SCORES_SQL = _daily_scores_sql()

@@ -40,8 +40,9 @@ DETAIL_EXPORT_COLUMNS = [
     "transfer_bags", "total_ssr", "difficulty_score", "daily_rank", "daily_percentile", "difficulty_class",
     "primary_driver", "data_completeness"]
 
-EXPORT_ORDER = [F.asc_nulls_last(DAY), F.asc_nulls_last("daily_rank"), F.asc_nulls_last("company_id"),
-                F.asc_nulls_last("flight_number")]
+def export_order() -> list:
+    """Day, then daily rank, then key; rows without a day or rank last."""
+    return [F.asc_nulls_last(c) for c in [DAY, "daily_rank", "company_id", "flight_number"]]
 
 DAILY_SCORED_COLUMNS = [*feat.DAILY_FEATURE_COLUMNS, *scoring.RESULT_COLUMNS]
 INCREMENTAL_COLUMNS = [*KEY, *scoring.RESULT_COLUMNS]
@@ -54,8 +55,8 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def _export_batch(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     scored = materialize(jobs.scored_table(load_inputs(spark, tables_dir)))
     scores, detail = scored.select(*SCORE_EXPORT_COLUMNS), scored.select(*DETAIL_EXPORT_COLUMNS)
-    write_csv_export(scores, os.path.join(out, "scores"), EXPORT_ORDER)
-    write_csv_export(detail, os.path.join(out, "detail"), EXPORT_ORDER)
+    write_csv_export(scores, os.path.join(out, "scores"), export_order())
+    write_csv_export(detail, os.path.join(out, "detail"), export_order())
     return (read_csv_export(spark, os.path.join(out, "scores"), scores.schema),
             read_csv_export(spark, os.path.join(out, "detail"), detail.schema))
 

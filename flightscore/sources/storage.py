@@ -29,9 +29,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` to the checkpoint folder and continue from the written copy."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write `df` as a Parquet table under the checkpoint folder and continue from the
+    written copy.
+
+    This cuts the lineage in one job (an RDD checkpoint of an unpersisted plan would
+    compute it twice), values computed while writing (such as row ids) are fixed from
+    then on, and the re-read table carries file sizes that adaptive execution uses to
+    choose join strategies.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
