@@ -17,12 +17,27 @@ they are. Rows with a null group key or a null value are left out of the statist
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Rows per value range: a range is what one window task sorts.
+ROWS_PER_RANGE = 2_000_000
+
+
+def auto_splits(df: DataFrame) -> int:
+    """Value ranges per group: the session setting `flightscore.rank.splits` when given,
+    else one per ROWS_PER_RANGE rows of `df`. Call it on a materialized table (or a
+    projection of one), where counting reads little."""
+    named = df.sparkSession.conf.get("flightscore.rank.splits", None)
+    if named:
+        return int(named)
+    return max(1, min(4096, math.ceil(df.count() / ROWS_PER_RANGE)))
+
+
 def value_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
                      splits: int = 1, accuracy: int | None = None) -> DataFrame:
     """For each distinct non-null value of `value_col` within each group return
@@ -99,7 +114,7 @@ def attach_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 
 def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float],
-                    group_cols: Sequence[str] = (), splits: int = 4) -> DataFrame:
+                    group_cols: Sequence[str] = (), splits: int | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (position
     q x (n - 1) among the n non-null values, 0-based), per group or overall.
 
@@ -110,6 +125,7 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float],
     """
     g = list(group_cols)
     src = df.select(*g, value_col)
+    splits = auto_splits(src) if splits is None else splits
     if not g:
         src = src.withColumn("_all", F.lit(0))
         g_stats = ["_all"]

@@ -295,3 +295,45 @@ SELECT company_id, flight_number, scheduled_departure_date_local, scheduled_depa
          AS high_stress_flight
 FROM k
 """
+
+
+def _over_batch_features(select: str) -> str:
+    return f"WITH bf AS ({BATCH_FEATURES_SQL}) {select}"
+
+
+# Reference SQL for the single-feature queries, each a projection of the batch features.
+LOAD_FACTOR_SQL = _over_batch_features(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, total_pax, load_factor FROM bf")
+FAMILY_COMPLEXITY_SQL = _over_batch_features(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, family_complexity FROM bf")
+BAGGAGE_RATIOS_SQL = _over_batch_features(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, total_bags, transfer_bags, "
+    "bags_per_pax, transfer_bag_pct FROM bf")
+SSR_INTENSITY_SQL = _over_batch_features(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, total_ssr, ssr_intensity FROM bf")
+HIGH_STRESS_FLAG_SQL = _over_batch_features(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, high_stress_flight FROM bf")
+DEPARTURE_DELAY_SQL = _over_batch_features(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, delay_minutes, historical_delay FROM bf")
+PEAK_HOUR_FLAG_SQL = _over_batch_features(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, hour, is_peak_hour FROM bf")
+AIRCRAFT_SIZE_CLASS_SQL = _over_batch_features(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, aircraft_size FROM bf")
+
+GROUND_TIME_FEATURES_SQL = """
+SELECT company_id, flight_number, scheduled_departure_date_local,
+  CASE WHEN scheduled_ground_time_minutes > 0 THEN
+         CASE WHEN minimum_turn_minutes IS NULL THEN NULL
+              ELSE LEAST(GREATEST(CAST(minimum_turn_minutes AS DOUBLE) / scheduled_ground_time_minutes, 0.0), 2.0) END
+       ELSE 2.0 END AS ground_time_pressure,
+  CASE WHEN scheduled_ground_time_minutes < minimum_turn_minutes THEN 1 ELSE 0 END AS insufficient_ground_time,
+  scheduled_ground_time_minutes - minimum_turn_minutes AS ground_time_buffer
+FROM flights
+"""
+
+FLIGHT_KEY_SQL = """
+SELECT company_id, flight_number, scheduled_departure_date_local,
+       company_id || '_' || CAST(flight_number AS VARCHAR) || '_' || strftime(scheduled_departure_date_local, '%Y-%m-%d')
+         AS flight_key
+FROM flights
+"""

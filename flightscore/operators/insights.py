@@ -41,7 +41,7 @@ def destination_difficulty(scored: DataFrame, k: int = 10) -> DataFrame:
     return out.orderBy(F.desc("avg_difficulty_score"), F.asc("destination")).limit(k)
 
 
-def driver_prevalence(scored: DataFrame, splits: int = 4) -> DataFrame:
+def driver_prevalence(scored: DataFrame, splits: int | None = None) -> DataFrame:
     """Share of Difficult flights meeting each of eight operational conditions."""
     p = exact_quantiles(scored.select("bags_per_pax"), "bags_per_pax", {"pb": 0.75}, splits=splits).crossJoin(
         exact_quantiles(scored.select("ssr_intensity"), "ssr_intensity", {"ps": 0.75}, splits=splits))
@@ -179,7 +179,7 @@ def delay_trend_fit(scored: DataFrame) -> DataFrame:
              F.when(F.col("_k") >= 2, F.col("intercept")).alias("intercept"), "n_pairs")
 
 
-def delay_box_stats(scored: DataFrame, splits: int = 4) -> DataFrame:
+def delay_box_stats(scored: DataFrame, splits: int | None = None) -> DataFrame:
     """Quartiles, whiskers and outliers of delay per class."""
     d = scored.where(F.col("delay_minutes").isNotNull()).select("difficulty_class", "delay_minutes")
     q = exact_quantiles(d, "delay_minutes", {"q1": 0.25, "median": 0.5, "q3": 0.75},
@@ -252,7 +252,7 @@ def busiest_day(scored: DataFrame) -> DataFrame:
             .orderBy(F.desc("flight_count"), DAY).limit(1))
 
 
-def recommendations(scored: DataFrame, splits: int = 4) -> DataFrame:
+def recommendations(scored: DataFrame, splits: int | None = None) -> DataFrame:
     """Rule-based recommendations; the five general rules come from one aggregation,
     then one row per destination among the three hardest."""
     p75 = exact_quantiles(scored.select("ssr_intensity"), "ssr_intensity", {"p": 0.75}, splits=splits)
@@ -344,7 +344,7 @@ def impact_sensitivity(scored: DataFrame, rates=(0.10, 0.15, 0.20, 0.25), cost_p
          * F.lit(float(cost_per_minute))).alias("annual_savings")).orderBy("improvement")
 
 
-def baseline_comparison(scored: DataFrame, q: float = 0.8, splits: int = 4) -> DataFrame:
+def baseline_comparison(scored: DataFrame, q: float = 0.8, splits: int | None = None) -> DataFrame:
     """Two one-feature rules against the Difficult label: above the feature's P80."""
     label = _difficult()
     parts = []
@@ -363,3 +363,109 @@ def baseline_comparison(scored: DataFrame, q: float = 0.8, splits: int = 4) -> D
             prec.alias("precision"), rec.alias("recall"),
             F.coalesce(ratio(2 * prec * rec, prec + rec), F.lit(0.0)).alias("f1")))
     return parts[0].unionByName(parts[1])
+
+
+def _over_scores(select: str) -> str:
+    from flightscore.operators.scoring import BATCH_SCORES_SQL
+    return f"WITH s AS ({BATCH_SCORES_SQL}) {select}"
+
+
+def _r(expr: str, k: int) -> str:
+    return f"(sign({expr}) * floor(abs({expr}) * {10 ** k} + 0.5 + 1e-6) / {10 ** k} + 0.0)"
+
+
+# Reference SQL (DuckDB dialect) for the reports over batch scores.
+SUMMARY_STATS_SQL = _over_scores("""
+SELECT CAST(COUNT(*) AS BIGINT) AS total_flights,
+  CAST(COUNT(*) FILTER (WHERE difficulty_class = 'Difficult') AS BIGINT) AS difficult_flights,
+  CAST(COUNT(*) FILTER (WHERE difficulty_class = 'Medium') AS BIGINT) AS medium_flights,
+  CAST(COUNT(*) FILTER (WHERE difficulty_class = 'Easy') AS BIGINT) AS easy_flights,
+  AVG(difficulty_score) AS avg_difficulty_score, AVG(delay_minutes) AS avg_delay_all,
+  AVG(delay_minutes) FILTER (WHERE difficulty_class = 'Difficult') AS avg_delay_difficult,
+  AVG(load_factor) AS avg_load_factor,
+  CAST(COUNT(*) FILTER (WHERE insufficient_ground_time = 1) AS BIGINT) AS insufficient_ground_time_flights,
+  CAST(COUNT(*) FILTER (WHERE is_international = 1) AS BIGINT) AS international_flights
+FROM s""")
+
+CLASS_DISTRIBUTION_SQL = _over_scores(f"""
+SELECT difficulty_class, CAST(COUNT(*) AS BIGINT) AS flight_count,
+       {_r("100.0 * COUNT(*) / SUM(COUNT(*)) OVER ()", 1)} AS percent
+FROM s GROUP BY 1""")
+
+HOURLY_PATTERN_SQL = _over_scores("""
+SELECT hour, AVG(difficulty_score) AS avg_difficulty_score, STDDEV_SAMP(difficulty_score) AS std_difficulty_score,
+       CAST(COUNT(*) FILTER (WHERE difficulty_class = 'Difficult') AS DOUBLE) / COUNT(*) AS difficult_share
+FROM s WHERE hour IS NOT NULL GROUP BY 1""")
+
+PRIMARY_DRIVER_COUNTS_SQL = _over_scores("""
+SELECT primary_driver, CAST(COUNT(*) AS BIGINT) AS difficult_flights
+FROM s WHERE difficulty_class = 'Difficult' GROUP BY 1""")
+
+DELAY_BY_CLASS_SQL = _over_scores("""
+SELECT c.seq, c.difficulty_class, AVG(s.delay_minutes) AS avg_delay_minutes
+FROM (VALUES (1, 'Easy'), (2, 'Medium'), (3, 'Difficult')) c(seq, difficulty_class)
+LEFT JOIN s USING (difficulty_class) GROUP BY 1, 2""")
+
+CLASS_PERFORMANCE_SQL = _over_scores(f"""
+SELECT difficulty_class, {_r("AVG(delay_minutes)", 2)} AS avg_delay_minutes,
+       {_r("STDDEV_SAMP(delay_minutes)", 2)} AS std_delay_minutes, CAST(COUNT(daily_rank) AS BIGINT) AS ranked_flights,
+       {_r("AVG(load_factor)", 2)} AS avg_load_factor, {_r("AVG(ground_time_pressure)", 2)} AS avg_ground_time_pressure
+FROM s GROUP BY 1""")
+
+DESTINATION_DIFFICULTY_SQL = _over_scores(f"""
+SELECT * FROM (
+  SELECT scheduled_arrival_station_code AS destination, {_r("AVG(difficulty_score)", 2)} AS avg_difficulty_score,
+    {_r("STDDEV_SAMP(difficulty_score)", 2)} AS std_difficulty_score, CAST(COUNT(*) AS BIGINT) AS flight_count,
+    {_r("CAST(COUNT(*) FILTER (WHERE difficulty_class = 'Difficult') AS DOUBLE) / COUNT(*)", 2)} AS difficult_share,
+    {_r("AVG(delay_minutes)", 2)} AS avg_delay_minutes, {_r("AVG(load_factor)", 2)} AS avg_load_factor,
+    {_r("AVG(ground_time_pressure)", 2)} AS avg_ground_time_pressure
+  FROM s WHERE scheduled_arrival_station_code IS NOT NULL GROUP BY 1)
+ORDER BY avg_difficulty_score DESC, destination LIMIT 10""")
+
+DIFFICULT_DESTINATION_COUNTS_SQL = _over_scores("""
+SELECT scheduled_arrival_station_code AS destination, CAST(COUNT(*) AS BIGINT) AS difficult_flights
+FROM s WHERE difficulty_class = 'Difficult' AND scheduled_arrival_station_code IS NOT NULL
+GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10""")
+
+BUSIEST_DAY_SQL = _over_scores("""
+SELECT scheduled_departure_date_local, CAST(COUNT(*) AS BIGINT) AS flight_count
+FROM s WHERE scheduled_departure_date_local IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1""")
+
+REPEAT_DIFFICULT_FLIGHTS_SQL = _over_scores("""
+SELECT company_id, flight_number, CAST(COUNT(DISTINCT scheduled_departure_date_local) AS BIGINT) AS days_flown,
+  CAST(COUNT(DISTINCT scheduled_departure_date_local) FILTER (WHERE difficulty_class = 'Difficult') AS BIGINT)
+    AS difficult_days,
+  CAST(COUNT(DISTINCT scheduled_departure_date_local) FILTER (WHERE difficulty_class = 'Difficult') AS DOUBLE)
+    / COUNT(DISTINCT scheduled_departure_date_local) AS difficult_day_share,
+  AVG(difficulty_score) AS avg_difficulty_score
+FROM s WHERE scheduled_departure_date_local IS NOT NULL GROUP BY 1, 2""")
+
+WEEKLY_DRIVER_TREND_SQL = _over_scores("""
+SELECT week_start, primary_driver, difficult_flights,
+       CAST(difficult_flights AS DOUBLE) / SUM(difficult_flights) OVER (PARTITION BY week_start) AS week_share
+FROM (SELECT CAST(date_trunc('week', scheduled_departure_date_local) AS DATE) AS week_start, primary_driver,
+             CAST(COUNT(*) AS BIGINT) AS difficult_flights
+      FROM s WHERE difficulty_class = 'Difficult' AND scheduled_departure_date_local IS NOT NULL GROUP BY 1, 2)""")
+
+BUSINESS_IMPACT_SQL = _over_scores("""
+SELECT d AS difficult_share, a AS avg_difficult_delay, 580 * d * 365 AS difficult_flights_annual,
+       580 * d * 365 * a * 0.2 AS minutes_saved_annual, 580 * d * 365 * a * 0.2 * 75 AS annual_savings
+FROM (SELECT CAST(COUNT(*) FILTER (WHERE difficulty_class = 'Difficult') AS DOUBLE) / COUNT(*) AS d,
+             AVG(delay_minutes) FILTER (WHERE difficulty_class = 'Difficult') AS a FROM s)""")
+
+DELAY_TREND_FIT_SQL = _over_scores("""
+SELECT regr_slope(delay_minutes, difficulty_score) AS slope, regr_intercept(delay_minutes, difficulty_score) AS intercept,
+       CAST(COUNT(*) AS BIGINT) AS n_pairs
+FROM s WHERE delay_minutes IS NOT NULL AND difficulty_score IS NOT NULL""")
+
+DELAY_BOX_STATS_SQL = _over_scores("""
+SELECT q.difficulty_class, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+  MIN(s.delay_minutes) FILTER (WHERE s.delay_minutes >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+  MAX(s.delay_minutes) FILTER (WHERE s.delay_minutes <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+  CAST(COUNT(*) FILTER (WHERE s.delay_minutes < q.q1 - 1.5 * (q.q3 - q.q1)
+                         OR s.delay_minutes > q.q3 + 1.5 * (q.q3 - q.q1)) AS BIGINT) AS outliers
+FROM (SELECT difficulty_class, quantile_cont(delay_minutes, 0.25) AS q1, quantile_cont(delay_minutes, 0.5) AS median,
+             quantile_cont(delay_minutes, 0.75) AS q3, CAST(COUNT(*) AS BIGINT) AS n
+      FROM s WHERE delay_minutes IS NOT NULL GROUP BY 1) q
+JOIN s ON s.difficulty_class = q.difficulty_class AND s.delay_minutes IS NOT NULL
+GROUP BY q.difficulty_class, q.n, q.q1, q.median, q.q3""")

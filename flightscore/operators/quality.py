@@ -107,3 +107,49 @@ def heavy_bag_flights(bags: DataFrame, support: float = 0.001) -> DataFrame:
                           & F.col(DAY).isNotNull())
     return (keyed.crossJoin(F.broadcast(total)).where(F.col("_c") >= F.col("_n") * support)
             .select(*KEY, F.col("_c").cast("long").alias("bag_rows_estimate")))
+
+
+# Reference SQL (DuckDB dialect) for the data-quality checks.
+FLIGHT_KEY_DUPLICATES_SQL = """
+SELECT company_id, flight_number, scheduled_departure_date_local,
+       CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(DISTINCT (company_id, flight_number, scheduled_departure_date_local,
+         scheduled_departure_station_code, scheduled_arrival_station_code, scheduled_departure_datetime_local,
+         scheduled_arrival_datetime_local, actual_departure_datetime_local, actual_arrival_datetime_local,
+         total_seats, fleet_type, carrier, scheduled_ground_time_minutes, minimum_turn_minutes)) AS BIGINT)
+         AS distinct_rows
+FROM flights GROUP BY 1, 2, 3 HAVING COUNT(*) > 1
+"""
+
+ORPHAN_CHILD_ROWS_SQL = """
+SELECT 'pnr_flights' AS table_name,
+       CAST(COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM flights f WHERE f.company_id = p.company_id
+         AND f.flight_number = p.flight_number
+         AND f.scheduled_departure_date_local = p.scheduled_departure_date_local)) AS BIGINT) AS orphan_rows,
+       CAST(COUNT(*) AS BIGINT) AS total_rows FROM pnr_flights p
+UNION ALL
+SELECT 'bags', CAST(COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM flights f WHERE f.company_id = b.company_id
+         AND f.flight_number = b.flight_number
+         AND f.scheduled_departure_date_local = b.scheduled_departure_date_local)) AS BIGINT),
+       CAST(COUNT(*) AS BIGINT) FROM bags b
+UNION ALL
+SELECT 'pnr_remarks', CAST(COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM flights f
+         WHERE f.flight_number = r.flight_number)) AS BIGINT), CAST(COUNT(*) AS BIGINT) FROM pnr_remarks r
+"""
+
+AIRPORT_CODE_CONFLICTS_SQL = """
+SELECT airport_iata_code, CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(DISTINCT iso_country_code) AS BIGINT) AS country_count,
+       bool_or(iso_country_code IS NULL) AS has_null_country
+FROM airports GROUP BY 1 HAVING COUNT(*) > 1
+"""
+
+UNKNOWN_DESTINATIONS_SQL = """
+SELECT scheduled_arrival_station_code AS destination, CAST(COUNT(*) AS BIGINT) AS flight_count,
+       upper(trim(scheduled_arrival_station_code)) IN (SELECT upper(trim(airport_iata_code)) FROM airports
+                                                      WHERE airport_iata_code IS NOT NULL) AS matches_after_cleanup
+FROM flights
+WHERE scheduled_arrival_station_code IS NOT NULL
+  AND scheduled_arrival_station_code NOT IN (SELECT airport_iata_code FROM airports WHERE airport_iata_code IS NOT NULL)
+GROUP BY 1
+"""

@@ -15,14 +15,12 @@ Every statistic comes from `value_rank_stats`, which splits a day over several t
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightscore.functions.features import DAY, FEATURES, KEY
-from flightscore.functions.ranking import attach_rank_stats, value_rank_stats
+from flightscore.functions.ranking import attach_rank_stats, auto_splits, value_rank_stats
 from flightscore.sources.storage import materialize
 
 DEC = T.DecimalType(38, 0)
@@ -32,18 +30,9 @@ BATCH_NULLABLE = ("ground_time_pressure", "load_factor")
 RESULT_COLUMNS = ["difficulty_score", "daily_rank", "daily_percentile", "difficulty_class"]
 
 
-# Rows of the ranked table per value range: a range is what one window task sorts.
-ROWS_PER_RANGE = 2_000_000
-
-
 def default_splits(df: DataFrame) -> int:
-    """Value ranges per (day, feature): the session setting `flightscore.rank.splits`
-    when given, else one range per ROWS_PER_RANGE rows of `df` (which should be a
-    materialized table, so counting it reads only file footers)."""
-    named = df.sparkSession.conf.get("flightscore.rank.splits", None)
-    if named:
-        return int(named)
-    return max(1, min(4096, math.ceil(df.count() / ROWS_PER_RANGE)))
+    """Value ranges per (day, feature); see `auto_splits`."""
+    return auto_splits(df)
 
 
 def _dec(c: Column) -> Column:

@@ -162,7 +162,8 @@ def daily_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_table(_inputs(spark, tables_dir))
+    """The batch-scored table, written once so every report over it starts from a leaf."""
+    return materialize(scored_table(_inputs(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- daily profile
