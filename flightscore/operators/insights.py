@@ -122,9 +122,13 @@ def load_factor_histogram(scored: DataFrame, bins: int = 50) -> DataFrame:
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
         "mean")
     width = (F.col("hi") - F.col("lo")) / bins
-    idx = F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1
-    counted = (v.crossJoin(F.broadcast(bounds))
-               .select(F.when(idx > bins, bins).when(idx < 1, 1).otherwise(idx).alias("bin"))
+    guess = F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1
+    start = F.col("lo") + (F.col("_g") - 1) * width
+    end = F.col("lo") + F.col("_g") * width
+    # Nudge the division's guess so a value sits in the bin whose published edges hold it.
+    idx = F.when(F.col("v") < start, F.col("_g") - 1).when(F.col("v") >= end, F.col("_g") + 1).otherwise(F.col("_g"))
+    counted = (v.crossJoin(F.broadcast(bounds)).withColumn("_g", guess)
+               .select(F.least(F.greatest(idx, F.lit(1)), F.lit(bins)).alias("bin"))
                .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
     grid = bounds.select("lo", "hi", "mean", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     w = (F.col("hi") - F.col("lo")) / bins

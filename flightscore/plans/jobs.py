@@ -390,12 +390,12 @@ def gradient_boosting_model(spark, tables_dir):
 
 def holdout_predictions(spark, tables_dir):
     scored = _scored(spark, tables_dir)
-    return models.holdout_predictions(models.Holdout(scored), scored)
+    return models.holdout_predictions(models.Holdout(scored))
 
 
 def _rf_holdout(spark, tables_dir):
     scored = _scored(spark, tables_dir)
-    preds = models.holdout_predictions(models.Holdout(scored), scored)
+    preds = models.holdout_predictions(models.Holdout(scored))
     return preds, (F.col("difficulty_class") == "Difficult").cast("int"), F.col("rf_predicted_difficult")
 
 

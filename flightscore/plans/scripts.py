@@ -131,7 +131,7 @@ def ml_validation_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or work_dir(spark, "ml-validation")
     scored = scored if scored is not None else materialize(jobs._scored(spark, tables_dir))
     holdout = models.Holdout(scored)
-    preds = materialize(models.holdout_predictions(holdout, scored))
+    preds = materialize(models.holdout_predictions(holdout))
     write_csv_export(preds, os.path.join(out, "predictions"), [F.col(DAY), F.col("flight_number")])
     read_csv_export(spark, os.path.join(out, "predictions"), preds.schema)
     label = (F.col("difficulty_class") == "Difficult").cast("int")
