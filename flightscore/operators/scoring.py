@@ -143,18 +143,17 @@ def rank_batch(table: DataFrame, features: list[str] = FEATURES,
         m = _dec(below * 2 + equal + 1)
         present = below.isNotNull()
         if f in nullable:
-            denom = nn[f]
             others = n
             for g in nullable:
                 if g != f:
                     others = others * nn[g]
-            sc = F.when(present, m).otherwise(denom) * others
+            sc = F.when(present, m).otherwise(nn[f]) * others
         else:
-            denom = n
+            # Never null in a batch feature table, so the day's row count is its count.
             sc = F.when(present, m).otherwise(n) * prod_all
         scaled.append(sc)
-        ranks.append(F.when(present, m.cast("double") / (denom.cast("double") * 2.0))
-                     .otherwise(F.lit(0.5)).alias(f"{f}_rank"))
+        own = F.greatest(F.coalesce(F.col(f"_c{i}"), F.lit(1)), F.lit(1)).cast("double")
+        ranks.append(F.when(present, m.cast("double") / (own * 2.0)).otherwise(F.lit(0.5)).alias(f"{f}_rank"))
 
     df = df.select("*", *ranks, F.array(*scaled).alias("_scaled"),
                    (n * prod_all * F.lit(24).cast(DEC)).cast("double").alias("_den"))
