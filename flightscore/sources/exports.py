@@ -16,15 +16,19 @@ from pyspark.sql.utils import AnalysisException
 
 from flightscore.functions.features import DAY
 
+# Codes are compared exactly as stored, so CSV must not trim surrounding spaces.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_csv_export(df: DataFrame, path: str, order: list) -> None:
     """Write `df` as CSV with a header, globally ordered by `order`, replacing `path`."""
-    df.orderBy(*order).write.mode("overwrite").option("header", True).csv(path)
+    (df.orderBy(*order).write.mode("overwrite").option("header", True)
+     .options(**KEEP_SPACES).csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export back, every column by its header name and cast to `schema`."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).options(**KEEP_SPACES).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"export at {path} lacks columns {missing}")
