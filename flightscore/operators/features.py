@@ -8,7 +8,7 @@ flights side is shuffled once for both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightscore.functions import features as fx
@@ -44,30 +44,37 @@ def _attach_totals(flights: DataFrame, pnr: DataFrame, bags: DataFrame, remarks:
 
 def batch_feature_table(inputs: Inputs) -> DataFrame:
     """Every flights row with all its columns, the delay, hour, the eight totals
-    (0 when missing) and the twelve `batch` features."""
+    (0 when missing) and the twelve `batch` features, in one projection."""
     base = _attach_totals(inputs.flights, inputs.pnr_flights, inputs.bags,
                           inputs.pnr_remarks, inputs.airports)
-    zero = {c: 0 for c in [*PAX_COLS, *BAG_COLS, "total_ssr"]}
-    df = base.fillna(zero)
-    df = (df
-          .withColumn("delay_minutes", fx.delay_minutes())
-          .withColumn("hour", fx.departure_hour())
-          .withColumn("ground_time_pressure", fx.ground_time_pressure(clip=True))
-          .withColumn("insufficient_ground_time", fx.insufficient_ground_time())
-          .withColumn("load_factor", ratio(F.col("total_pax"), F.col("total_seats") + 1))
-          .withColumn("family_complexity",
-                      fx.family_complexity(F.col("lap_child_count"), F.col("is_child"), F.col("is_stroller_user")))
-          .withColumn("bags_per_pax", fx.per_passenger_batch(F.col("total_bags"), F.col("total_pax")))
-          .withColumn("transfer_bag_pct", ratio(F.col("transfer_bags"), F.col("total_bags") + 1))
-          .withColumn("ssr_intensity", fx.per_passenger_batch(F.col("total_ssr"), F.col("total_pax")))
-          .withColumn("historical_delay", F.coalesce(F.col("delay_minutes"), F.lit(0.0)))
-          .withColumn("is_peak_hour", fx.is_peak_hour(F.col("hour")))
-          .withColumn("aircraft_size", fx.aircraft_size_batch())
-          .withColumn("is_international", F.coalesce("abroad_batch", F.lit(0)).cast("int"))
-          )
-    df = df.withColumn("high_stress_flight", fx.high_stress(
-        F.col("load_factor"), F.col("ground_time_pressure"), F.col("is_peak_hour")))
-    return df.drop("abroad_batch", "abroad_daily", "_has_pax", "_has_bags")
+
+    def zero(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+    pax, bags, transfers, ssr = zero("total_pax"), zero("total_bags"), zero("transfer_bags"), zero("total_ssr")
+    delay = fx.delay_minutes()
+    hour = fx.departure_hour()
+    pressure = fx.ground_time_pressure(clip=True)
+    load = ratio(pax, F.col("total_seats") + 1)
+    peak = fx.is_peak_hour(hour)
+    totals = {c: zero(c).alias(c) for c in [*PAX_COLS, *BAG_COLS, "total_ssr"]}
+    flight_cols = [c for c in inputs.flights.columns]
+    return base.select(
+        *flight_cols, *totals.values(),
+        delay.alias("delay_minutes"), hour.alias("hour"),
+        pressure.alias("ground_time_pressure"),
+        fx.insufficient_ground_time().alias("insufficient_ground_time"),
+        load.alias("load_factor"),
+        fx.family_complexity(zero("lap_child_count"), zero("is_child"), zero("is_stroller_user")).alias("family_complexity"),
+        fx.per_passenger_batch(bags, pax).alias("bags_per_pax"),
+        ratio(transfers, bags + 1).alias("transfer_bag_pct"),
+        fx.per_passenger_batch(ssr, pax).alias("ssr_intensity"),
+        F.coalesce(delay, F.lit(0.0)).alias("historical_delay"),
+        peak.alias("is_peak_hour"),
+        fx.aircraft_size_batch().alias("aircraft_size"),
+        F.coalesce(F.col("abroad_batch"), F.lit(0)).cast("int").alias("is_international"),
+        fx.high_stress(load, pressure, peak).alias("high_stress_flight"),
+    )
 
 
 def batch_features(inputs: Inputs) -> DataFrame:
