@@ -473,3 +473,39 @@ FROM (SELECT difficulty_class, quantile_cont(delay_minutes, 0.25) AS q1, quantil
       FROM s WHERE delay_minutes IS NOT NULL GROUP BY 1) q
 JOIN s ON s.difficulty_class = q.difficulty_class AND s.delay_minutes IS NOT NULL
 GROUP BY q.difficulty_class, q.n, q.q1, q.median, q.q3""")
+
+IMPACT_SENSITIVITY_SQL = _over_scores("""
+SELECT r AS improvement, 580 * d * 365 * a * r * 75 AS annual_savings
+FROM (SELECT CAST(COUNT(*) FILTER (WHERE difficulty_class = 'Difficult') AS DOUBLE) / COUNT(*) AS d,
+             AVG(delay_minutes) FILTER (WHERE difficulty_class = 'Difficult') AS a FROM s),
+     (VALUES (0.10), (0.15), (0.20), (0.25)) v(r)""")
+
+
+def _baseline_sql(feature: str) -> str:
+    return f"""
+SELECT '{feature}' AS baseline, th AS threshold,
+  CAST(tp + tn AS DOUBLE) / n AS accuracy,
+  CASE WHEN tp + fp > 0 THEN CAST(tp AS DOUBLE) / (tp + fp) ELSE 0.0 END AS precision,
+  CASE WHEN tp + fn > 0 THEN CAST(tp AS DOUBLE) / (tp + fn) ELSE 0.0 END AS recall,
+  CASE WHEN tp > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1
+FROM (SELECT th, COUNT(*) AS n,
+        COUNT(*) FILTER (WHERE COALESCE({feature} > th, false) AND difficulty_class = 'Difficult') AS tp,
+        COUNT(*) FILTER (WHERE COALESCE({feature} > th, false) AND difficulty_class IS DISTINCT FROM 'Difficult') AS fp,
+        COUNT(*) FILTER (WHERE NOT COALESCE({feature} > th, false) AND difficulty_class = 'Difficult') AS fn,
+        COUNT(*) FILTER (WHERE NOT COALESCE({feature} > th, false) AND difficulty_class IS DISTINCT FROM 'Difficult') AS tn
+      FROM s, (SELECT quantile_cont({feature}, 0.8) AS th FROM s) q GROUP BY th)"""
+
+
+BASELINE_COMPARISON_SQL = _over_scores(_baseline_sql("load_factor") + " UNION ALL " + _baseline_sql("historical_delay"))
+
+DRIVER_PREVALENCE_SQL = _over_scores("""
+, q AS (SELECT quantile_cont(bags_per_pax, 0.75) AS pb, quantile_cont(ssr_intensity, 0.75) AS ps FROM s),
+d AS (SELECT s.*, q.pb, q.ps FROM s, q WHERE difficulty_class = 'Difficult')
+SELECT 'Ground Time Issues' AS driver, AVG(CASE WHEN insufficient_ground_time = 1 THEN 1.0 ELSE 0.0 END) AS share FROM d
+UNION ALL SELECT 'High Load (>85%)', AVG(CASE WHEN load_factor > 0.85 THEN 1.0 ELSE 0.0 END) FROM d
+UNION ALL SELECT 'Peak Hour Operations', AVG(CASE WHEN is_peak_hour = 1 THEN 1.0 ELSE 0.0 END) FROM d
+UNION ALL SELECT 'High Baggage Volume', AVG(CASE WHEN bags_per_pax > pb THEN 1.0 ELSE 0.0 END) FROM d
+UNION ALL SELECT 'Transfer Bag Complexity', AVG(CASE WHEN transfer_bag_pct > 0.2 THEN 1.0 ELSE 0.0 END) FROM d
+UNION ALL SELECT 'Special Service Intensity', AVG(CASE WHEN ssr_intensity > ps THEN 1.0 ELSE 0.0 END) FROM d
+UNION ALL SELECT 'International Flights', AVG(CASE WHEN is_international = 1 THEN 1.0 ELSE 0.0 END) FROM d
+UNION ALL SELECT 'Large Aircraft', AVG(CASE WHEN aircraft_size >= 3 THEN 1.0 ELSE 0.0 END) FROM d""")

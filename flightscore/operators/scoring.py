@@ -213,7 +213,7 @@ def feature_rank_columns(scored: DataFrame) -> DataFrame:
     return scored.select(*KEY, *RANK_COLUMNS)
 
 
-def _batch_scores_sql() -> str:
+def _batch_scores_sql(with_ranks: bool = False) -> str:
     from flightscore.operators.features import BATCH_FEATURES_SQL
     rank_terms = []
     for f in FEATURES:
@@ -228,6 +228,7 @@ def _batch_scores_sql() -> str:
     rank_sum = " + ".join(f"{f}_rank" for f in FEATURES)
     greatest = ", ".join(f"{f}_rank" for f in FEATURES)
     driver = " ".join(f"WHEN {f}_rank = mx THEN '{f}'" for f in FEATURES)
+    extra = "".join(f", {f}_rank" for f in FEATURES) if with_ranks else ""
     return f"""
 WITH feat AS ({BATCH_FEATURES_SQL}),
 numbered AS (SELECT *, {row_numbers} FROM feat),
@@ -249,7 +250,7 @@ SELECT company_id, flight_number, scheduled_departure_date_local, scheduled_depa
        difficulty_score, CAST(daily_rank AS INTEGER) AS daily_rank, CAST(daily_percentile AS DOUBLE) AS daily_percentile,
        CASE WHEN daily_percentile <= 0.2 THEN 'Difficult' WHEN daily_percentile <= 0.7 THEN 'Medium' ELSE 'Easy' END
          AS difficulty_class,
-       CASE {driver} END AS primary_driver
+       CASE {driver} END AS primary_driver{extra}
 FROM standing
 """
 
@@ -285,3 +286,20 @@ FROM standing
 # Reference SQL (DuckDB dialect) for `daily_scores`: percent ranks written with RANK and
 # the null rule spelled out, over the range-join statement of the daily features.
 DAILY_SCORES_SQL = _daily_scores_sql()
+
+
+def _key_sql(select: str) -> str:
+    return f"WITH s AS ({_batch_scores_sql(with_ranks=True)}) {select}"
+
+
+# Reference SQL for the per-row outputs of batch scoring.
+FEATURE_RANKS_SQL = _key_sql(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, "
+    + ", ".join(f"{f}_rank" for f in FEATURES) + " FROM s")
+PRIMARY_DRIVER_SQL = _key_sql(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, primary_driver FROM s")
+DATA_COMPLETENESS_SQL = _key_sql(
+    "SELECT company_id, flight_number, scheduled_departure_date_local, "
+    "(3 + CASE WHEN delay_minutes IS NULL THEN 0 ELSE 1 END) / 4.0 AS data_completeness FROM s")
+RANK_VARIANCE_SQL = _key_sql(" UNION ALL ".join(
+    f"SELECT '{f}' AS feature, VAR_SAMP({f}_rank) AS variance FROM s" for f in FEATURES))
