@@ -157,7 +157,7 @@ def daily_features_all_days(inputs: Inputs, first_day=None, last_day=None,
     return _daily_formulas(base, keep or [])
 
 
-# Reference SQL (DuckDB dialect) for the batch feature table, used by the tests as an
+# Check SQL (DuckDB dialect) for the batch feature table, used by the tests as an
 # independent statement of what `batch_features` returns.
 BATCH_FEATURES_SQL = """
 WITH pax AS (
@@ -222,7 +222,7 @@ FROM k
 """
 
 
-# Reference SQL (DuckDB dialect) for the daily feature table of every day: the trailing
+# Check SQL (DuckDB dialect) for the daily feature table of every day: the trailing
 # route delay is a range self-join of the flights instead of a running window.
 DAILY_FEATURES_ALL_DAYS_SQL = """
 WITH pax AS (
@@ -308,7 +308,7 @@ def _over_batch_features(select: str) -> str:
     return f"WITH bf AS ({BATCH_FEATURES_SQL}) {select}"
 
 
-# Reference SQL for the single-feature queries, each a projection of the batch features.
+# Check SQL for the single-feature queries, each a projection of the batch features.
 LOAD_FACTOR_SQL = _over_batch_features(
     "SELECT company_id, flight_number, scheduled_departure_date_local, total_pax, load_factor FROM bf")
 FAMILY_COMPLEXITY_SQL = _over_batch_features(

@@ -378,7 +378,7 @@ def _r(expr: str, k: int) -> str:
     return f"(sign({expr}) * floor(abs({expr}) * {10 ** k} + 0.5 + 1e-6) / {10 ** k} + 0.0)"
 
 
-# Reference SQL (DuckDB dialect) for the reports over batch scores.
+# Check SQL (DuckDB dialect) for the reports over batch scores.
 SUMMARY_STATS_SQL = _over_scores("""
 SELECT CAST(COUNT(*) AS BIGINT) AS total_flights,
   CAST(COUNT(*) FILTER (WHERE difficulty_class = 'Difficult') AS BIGINT) AS difficult_flights,

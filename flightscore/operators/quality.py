@@ -109,7 +109,7 @@ def heavy_bag_flights(bags: DataFrame, support: float = 0.001) -> DataFrame:
             .select(*KEY, F.col("_c").cast("long").alias("bag_rows_estimate")))
 
 
-# Reference SQL (DuckDB dialect) for the data-quality checks.
+# Check SQL (DuckDB dialect) for the data-quality checks.
 FLIGHT_KEY_DUPLICATES_SQL = """
 SELECT company_id, flight_number, scheduled_departure_date_local,
        CAST(COUNT(*) AS BIGINT) AS row_count,

@@ -255,7 +255,7 @@ FROM standing
 """
 
 
-# Reference SQL (DuckDB dialect) for `batch_scores`: ranks are written as the mean row
+# Check SQL (DuckDB dialect) for `batch_scores`: ranks are written as the mean row
 # number of each tie group, a different route to the same average-of-ties percentile.
 BATCH_SCORES_SQL = _batch_scores_sql()
 
@@ -283,7 +283,7 @@ FROM standing
 """
 
 
-# Reference SQL (DuckDB dialect) for `daily_scores`: percent ranks written with RANK and
+# Check SQL (DuckDB dialect) for `daily_scores`: percent ranks written with RANK and
 # the null rule spelled out, over the range-join statement of the daily features.
 DAILY_SCORES_SQL = _daily_scores_sql()
 
@@ -292,7 +292,7 @@ def _key_sql(select: str) -> str:
     return f"WITH s AS ({_batch_scores_sql(with_ranks=True)}) {select}"
 
 
-# Reference SQL for the per-row outputs of batch scoring.
+# Check SQL for the per-row outputs of batch scoring.
 FEATURE_RANKS_SQL = _key_sql(
     "SELECT company_id, flight_number, scheduled_departure_date_local, "
     + ", ".join(f"{f}_rank" for f in FEATURES) + " FROM s")

@@ -1,4 +1,4 @@
-"""Batch and daily scoring against their reference SQL, on both ranking paths."""
+"""Batch and daily scoring against independent SQL statements, on both ranking paths."""
 
 from __future__ import annotations
 
