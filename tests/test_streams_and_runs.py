@@ -113,3 +113,22 @@ def test_distinct_bookings_estimate_bounds(spark, sf001):
     assert all(r.distinct_locators_estimate <= r.booking_rows for r in rows)
     assert all(abs(r.e) <= 0.15 for r in rows)
     assert sum(abs(r.e) <= 0.05 for r in rows) >= 0.95 * len(rows)
+
+
+def test_streamed_daily_scores_equal_batch(spark, sf001):
+    out = tempfile.mkdtemp(prefix="flightscore-out-")
+    streamed = runs.streaming_daily_scores(spark, sf001, out)
+    batch = jobs.batch_scores(spark, sf001).where(F.col("scheduled_departure_date_local").isNotNull())
+    assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+    assert runs.streaming_daily_scores(spark, sf001, out).count() == streamed.count()
+
+
+def test_morning_run_is_idempotent(spark, sf001):
+    out = tempfile.mkdtemp(prefix="flightscore-out-")
+    first = _rows(runs.morning_report_run(spark, sf001, "2025-01-27", out))
+    stored = spark.read.parquet(os.path.join(out, "scored")).count()
+    second = _rows(runs.morning_report_run(spark, sf001, "2025-01-27", out))
+    assert first == second
+    assert spark.read.parquet(os.path.join(out, "scored")).count() == stored
+    alerts = spark.read.parquet(os.path.join(out, "reports", "2025-01-27", "top_alerts"))
+    assert _rows(alerts) == _rows(jobs.top_alerts(spark, sf001, "2025-01-27"))
