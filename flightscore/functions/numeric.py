@@ -27,13 +27,6 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def share(condition: Column, total: Column | None = None) -> Column:
-    """Share of rows meeting `condition` among all rows of the group (nulls count as
-    not met and stay in the denominator). Use inside an aggregation."""
-    n = total if total is not None else F.count(F.lit(1))
-    return ratio(F.count_if(F.coalesce(condition, F.lit(False))), n)
-
-
 def flag(condition: Column) -> Column:
     """1 when `condition` is true, 0 when it is false or null."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))

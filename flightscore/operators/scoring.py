@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flightscore.functions.features import DAY, FEATURES, KEY
+from flightscore.functions.features import DAY, FEATURES
 from flightscore.functions.ranking import attach_rank_stats, auto_splits, value_rank_stats
 from flightscore.sources.storage import materialize
 
@@ -79,11 +79,6 @@ def _feature_stats_by_row(table: DataFrame, features: list[str], splits: int) ->
         {f"_c{i}": 0 for i in range(len(features))})
 
 
-def _score_stats(per_row: DataFrame, splits: int) -> DataFrame:
-    """Attach the day's standing of each row's exact score numerator `_z`."""
-    return attach_rank_stats(per_row, [DAY], "_z", "_s", splits)
-
-
 def _window_feature_stats(table: DataFrame, features: list[str]) -> DataFrame:
     """The same per-row statistics as `_feature_stats_by_row`, from day windows over
     the rows themselves: one exchange on the day, then one sort per feature. Used when
@@ -209,10 +204,6 @@ BATCH_SCORE_COLUMNS = RESULT_COLUMNS + ["primary_driver"]
 RANK_COLUMNS = [f"{f}_rank" for f in FEATURES]
 
 
-def feature_rank_columns(scored: DataFrame) -> DataFrame:
-    return scored.select(*KEY, *RANK_COLUMNS)
-
-
 def _batch_scores_sql(with_ranks: bool = False) -> str:
     from flightscore.operators.features import BATCH_FEATURES_SQL
     rank_terms = []

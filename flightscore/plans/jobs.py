@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightscore.functions import features as fx
-from flightscore.functions.features import DAY, DEST, KEY
+from flightscore.functions.features import DEST, KEY
 from flightscore.operators import features as feat
 from flightscore.operators import insights, models, profiles, quality, reports, scoring, totals
 from flightscore.functions.ranking import auto_splits

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightscore.functions.features import DAY, DEST, KEY
-from flightscore.operators import insights, models, profiles, reports
+from flightscore.functions.features import DAY, DEST
+from flightscore.operators import insights, models, profiles
 from flightscore.plans import jobs, runs
 from flightscore.sources.exports import read_csv_export, write_csv_export
 from flightscore.sources.storage import materialize, work_dir
