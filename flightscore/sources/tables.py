@@ -85,18 +85,28 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table `name` by name and cast them to their types."""
+STRICT_COLUMNS = {"scheduled_departure_date_local"}
+
+
+def conform(df: DataFrame, name: str, lenient: bool = False) -> DataFrame:
+    """Select the declared columns of table `name` by name and cast them to their types.
+
+    With `lenient`, text that does not parse becomes null, except the departure day,
+    which identifies the flight: a bad day still fails the read."""
     schema = SCHEMAS[name]
     present = set(df.columns)
     missing = [c for c in REQUIRED[name] if c not in present]
     if missing:
         raise ValueError(f"table {name} lacks required columns {missing}")
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*cols)
+
+    def typed(f: T.StructField):
+        if f.name not in present:
+            return F.lit(None).cast(f.dataType)
+        if lenient and f.name not in STRICT_COLUMNS:
+            return F.col(f.name).try_cast(f.dataType)
+        return F.col(f.name).cast(f.dataType)
+
+    return df.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -105,9 +115,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a delimited export with a header: every column as text, then typed by name."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return conform(raw, name)
+    """Read a delimited export with a header: every column as text, then typed by name;
+    unparseable values become null and an unparseable departure day fails the read."""
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return conform(raw, name, lenient=True)
 
 
 @dataclass(frozen=True)

@@ -155,3 +155,34 @@ def test_trailing_delay_window_edges(spark):
     assert [r.historical_delay for r in daily] == [15.0]
     batch = [r.historical_delay for r in jobs.batch_features(spark, d).where(F.col("scheduled_departure_date_local") == DAY).collect()]
     assert batch == [7.0]
+
+
+def test_csv_input_parsing(spark):
+    """Made-up CSV lines: a bad time becomes null, a bad day fails the read."""
+    from flightscore.sources.tables import read_csv_table
+    header = ",".join(f.name for f in SCHEMAS["flights"].fields)
+    good = "XA,1,2025-01-06,HUB,AAA,2025-01-06 12:00:00,not a time,,,100,F1,Mainline,60,30"
+    d = tempfile.mkdtemp(prefix="flightscore-csv-")
+    with open(os.path.join(d, "f.csv"), "w") as fh:
+        fh.write(header + "\n" + good + "\n")
+    row = read_csv_table(spark, d, "flights").first()
+    assert row.scheduled_departure_datetime_local == dt.datetime(2025, 1, 6, 12, 0)
+    assert row.scheduled_arrival_datetime_local is None and row.total_seats == 100
+    bad = tempfile.mkdtemp(prefix="flightscore-csv-")
+    with open(os.path.join(bad, "f.csv"), "w") as fh:
+        fh.write(header + "\n" + good.replace("2025-01-06,HUB", "06/13/2025,HUB") + "\n")
+    with pytest.raises(Exception):
+        read_csv_table(spark, bad, "flights").collect()
+
+
+def test_missing_required_column_fails(spark):
+    """A made-up flights table without its seat column must not load."""
+    d = write_tables(spark, [_flight(1)])
+    broken = tempfile.mkdtemp(prefix="flightscore-case-")
+    for name in ["pnr_flights", "bags", "pnr_remarks", "airports"]:
+        spark.read.parquet(os.path.join(d, f"{name}.parquet")).write.parquet(os.path.join(broken, f"{name}.parquet"))
+    spark.read.parquet(os.path.join(d, "flights.parquet")).drop("total_seats").write.parquet(
+        os.path.join(broken, "flights.parquet"))
+    assert [tuple(r) for r in jobs.load_input_tables(spark, d).collect()][0] == (1, "flights", 1)
+    with pytest.raises(ValueError):
+        jobs.load_input_tables(spark, broken)
