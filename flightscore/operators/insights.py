@@ -509,3 +509,31 @@ UNION ALL SELECT 'Transfer Bag Complexity', AVG(CASE WHEN transfer_bag_pct > 0.2
 UNION ALL SELECT 'Special Service Intensity', AVG(CASE WHEN ssr_intensity > ps THEN 1.0 ELSE 0.0 END) FROM d
 UNION ALL SELECT 'International Flights', AVG(CASE WHEN is_international = 1 THEN 1.0 ELSE 0.0 END) FROM d
 UNION ALL SELECT 'Large Aircraft', AVG(CASE WHEN aircraft_size >= 3 THEN 1.0 ELSE 0.0 END) FROM d""")
+
+
+def _correlation_sql() -> str:
+    parts = []
+    for a in CORRELATION_VARIABLES:
+        for b in CORRELATION_VARIABLES:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            r = (f"CASE WHEN COUNT(*) FILTER (WHERE {both}) >= 2 AND VAR_POP({a}) FILTER (WHERE {both}) > 0 "
+                 f"AND VAR_POP({b}) FILTER (WHERE {both}) > 0 THEN "
+                 f"{'1.0' if a == b else f'CORR({a}, {b}) FILTER (WHERE {both})'} END")
+            parts.append(f"SELECT '{a}' AS row_feature, '{b}' AS col_feature, {r} AS correlation FROM s")
+    return _over_scores(" UNION ALL ".join(parts))
+
+
+FEATURE_CORRELATION_MATRIX_SQL = _correlation_sql()
+
+# Bins counted by comparing each value with the published edges of every bin.
+LOAD_FACTOR_HISTOGRAM_SQL = _over_scores("""
+, b AS (SELECT CASE WHEN MIN(load_factor) = MAX(load_factor) THEN MIN(load_factor) - 0.5 ELSE MIN(load_factor) END AS lo,
+               CASE WHEN MIN(load_factor) = MAX(load_factor) THEN MAX(load_factor) + 0.5 ELSE MAX(load_factor) END AS hi,
+               AVG(load_factor) AS mean
+        FROM s WHERE load_factor IS NOT NULL HAVING COUNT(load_factor) > 0),
+g AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / 50 AS bin_start, lo + i * (hi - lo) / 50 AS bin_end,
+             hi, mean FROM b, range(1, 51) t(i))
+SELECT g.bin, g.bin_start, g.bin_end,
+       CAST(COUNT(s.load_factor) AS BIGINT) AS flight_count, g.mean AS mean_load_factor
+FROM g LEFT JOIN s ON s.load_factor >= g.bin_start AND (s.load_factor < g.bin_end OR (g.bin = 50 AND s.load_factor = g.hi))
+GROUP BY g.bin, g.bin_start, g.bin_end, g.mean""")
