@@ -132,3 +132,33 @@ def test_morning_run_is_idempotent(spark, sf001):
     assert spark.read.parquet(os.path.join(out, "scored")).count() == stored
     alerts = spark.read.parquet(os.path.join(out, "reports", "2025-01-27", "top_alerts"))
     assert _rows(alerts) == _rows(jobs.top_alerts(spark, sf001, "2025-01-27"))
+
+
+def test_approx_quantiles_within_stated_bounds(spark, sf001):
+    import math
+
+    from flightscore.functions import features as fx
+    from flightscore.operators import features as feat
+    from flightscore.sources.tables import load_inputs
+
+    table = feat.batch_features(load_inputs(spark, sf001))
+    for r in quality.approx_feature_quantiles(table).collect():
+        vals = sorted(x[0] for x in table.select(r.feature).where(F.col(r.feature).isNotNull()).collect())
+        n = len(vals)
+        assert r.n_values == n
+        lo = vals[max(0, math.floor(r.quantile * n - 0.01 * n) - 1)]
+        hi = vals[min(n - 1, math.ceil(r.quantile * n + 0.01 * n) - 1)]
+        assert lo <= r.value <= hi
+    flights = read_table(spark, sf001, "flights")
+    delays = flights.select("scheduled_departure_date_local", fx.delay_minutes().alias("d")).where("d IS NOT NULL")
+    by_day = {}
+    for row in delays.collect():
+        by_day.setdefault(row[0], []).append(row[1])
+    for r in quality.approx_daily_delay_quantiles(flights).collect():
+        vals = sorted(by_day[r.scheduled_departure_date_local])
+        n = len(vals)
+        assert r.n_delays == n
+        for q, v in [(0.5, r.p50), (0.9, r.p90)]:
+            a = min(max(math.ceil((q - 0.01) * n), 1), n)
+            b = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert vals[a - 1] <= v <= vals[b - 1]
