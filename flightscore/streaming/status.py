@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightscore.functions.features import ACTUAL_DEP, DAY, KEY
-from flightscore.sources.exports import read_day_partitions, write_day_partitions
+from flightscore.sources.exports import read_day_partitions
 from flightscore.sources.tables import FLIGHT_UPDATES, FLIGHTS, conform, table_path
 from flightscore.streaming.changelog import latest_per_key, run_available, stream_table, write_epoch
 
@@ -74,29 +74,47 @@ def flight_status_latest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return latest_per_key(spark, log, KEY, STATUS_COLUMNS, schema)
 
 
+# Flights of a day are spread over this many stored partitions, so an update rewrites
+# only the slice of the day its flights live in.
+FLIGHT_BUCKETS = 64
+BUCKET = "flight_bucket"
+
+
+def _bucket(df: DataFrame) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("company_id", "flight_number"), F.lit(FLIGHT_BUCKETS)))
+
+
+def _write_slices(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DAY, BUCKET).parquet(path))
+
+
 def flight_status_upsert(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Merge the feed into a stored, day-partitioned copy of the flight table.
+    """Merge the feed into a stored copy of the flight table, partitioned by day and a
+    hash bucket of the flight.
 
     Each micro-batch logs the flights it changed, notes messages for unknown flights,
-    and rewrites only the day partitions those flights belong to, from the original
-    flight rows and the newest state of every flight of those days.
+    and rewrites only the (day, bucket) partitions those flights belong to, from the
+    original flight rows and the newest state of every flight in them.
     """
-    base = conform(spark.read.parquet(table_path(tables_dir, "flights")), "flights")
+    base = _bucket(conform(spark.read.parquet(table_path(tables_dir, "flights")), "flights"))
     store = os.path.join(out_dir, "flights")
     log = os.path.join(out_dir, "times_changelog")
     unknown = os.path.join(out_dir, "unknown_flight_messages")
     if read_day_partitions(spark, store, [DAY]) is None:
-        write_day_partitions(base, store)
+        _write_slices(base, store)
     state_schema = times_aggregate(spark.createDataFrame([], FLIGHT_UPDATES)).schema
+    slice_key = [DAY, BUCKET]
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch, log, epoch)
         batch.join(base.select(*KEY), KEY, "left_anti").write.mode("overwrite").parquet(
             os.path.join(unknown, f"epoch={epoch}"))
-        days = batch.select(DAY).distinct()
-        state = latest_per_key(spark, log, KEY, APPLY_COLUMNS, state_schema).join(days, DAY, "left_semi")
-        touched = base.join(days, DAY, "left_semi")
-        write_day_partitions(apply_status(touched, state), store)
+        slices = _bucket(batch).select(*slice_key).distinct()
+        state = _bucket(latest_per_key(spark, log, KEY, APPLY_COLUMNS, state_schema)).join(
+            slices, slice_key, "left_semi").drop(BUCKET)
+        touched = base.join(slices, slice_key, "left_semi")
+        _write_slices(apply_status(touched, state), store)
 
     stream = stream_table(spark, table_path(tables_dir, "flight_updates"), FLIGHT_UPDATES)
     run_available(times_aggregate(stream), os.path.join(out_dir, "_checkpoints", "times"), on_batch)
