@@ -10,6 +10,7 @@ is a handful of messages.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,14 +75,22 @@ def flight_status_latest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return latest_per_key(spark, log, KEY, STATUS_COLUMNS, schema)
 
 
-# Flights of a day are spread over this many stored partitions, so an update rewrites
-# only the slice of the day its flights live in.
-FLIGHT_BUCKETS = 64
+# Flights of a day are spread over hash buckets, so an update rewrites only the slice of
+# the day its flights live in. A new store gets one bucket per FLIGHTS_PER_BUCKET flights;
+# an existing store keeps the bucket count it was written with.
+FLIGHTS_PER_BUCKET = 1_000_000
 BUCKET = "flight_bucket"
 
 
-def _bucket(df: DataFrame) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("company_id", "flight_number"), F.lit(FLIGHT_BUCKETS)))
+def _bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("company_id", "flight_number"), F.lit(buckets)))
+
+
+def _bucket_count(spark: SparkSession, store: str, flights: DataFrame) -> int:
+    stored = read_day_partitions(spark, store, [BUCKET])
+    if stored is not None:
+        return int(stored.agg(F.max(BUCKET)).first()[0]) + 1
+    return max(1, min(1024, math.ceil(flights.count() / FLIGHTS_PER_BUCKET)))
 
 
 def _write_slices(df: DataFrame, path: str) -> None:
@@ -97,8 +106,10 @@ def flight_status_upsert(spark: SparkSession, tables_dir: str, out_dir: str) ->
     and rewrites only the (day, bucket) partitions those flights belong to, from the
     original flight rows and the newest state of every flight in them.
     """
-    base = _bucket(conform(spark.read.parquet(table_path(tables_dir, "flights")), "flights"))
+    flights = conform(spark.read.parquet(table_path(tables_dir, "flights")), "flights")
     store = os.path.join(out_dir, "flights")
+    buckets = _bucket_count(spark, store, flights)
+    base = _bucket(flights, buckets)
     log = os.path.join(out_dir, "times_changelog")
     unknown = os.path.join(out_dir, "unknown_flight_messages")
     if read_day_partitions(spark, store, [DAY]) is None:
@@ -110,8 +121,8 @@ def flight_status_upsert(spark: SparkSession, tables_dir: str, out_dir: str) ->
         write_epoch(batch, log, epoch)
         batch.join(base.select(*KEY), KEY, "left_anti").write.mode("overwrite").parquet(
             os.path.join(unknown, f"epoch={epoch}"))
-        slices = _bucket(batch).select(*slice_key).distinct()
-        state = _bucket(latest_per_key(spark, log, KEY, APPLY_COLUMNS, state_schema)).join(
+        slices = _bucket(batch, buckets).select(*slice_key).distinct()
+        state = _bucket(latest_per_key(spark, log, KEY, APPLY_COLUMNS, state_schema), buckets).join(
             slices, slice_key, "left_semi").drop(BUCKET)
         touched = base.join(slices, slice_key, "left_semi")
         _write_slices(apply_status(touched, state), store)
