@@ -24,8 +24,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States, token pairs or pieces that are kept; beyond it the worker starts its tables anew.
-KEPT = 200_000
+#: States, pieces and token pairs that a worker keeps; beyond it that table starts anew.
+KEPT_STATES, KEPT_PIECES, KEPT_PAIRS = 250_000, 500_000, 700_000
+#: Bytes that are read without determinising at most.
+SHORT = 64
 #: Rank of a pair that never merges.
 NEVER = 1 << 60
 
@@ -46,29 +48,29 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
+        self.decimals = {i: str(i) for i in self.tokens}
         self.split = regex.compile(SPLIT_PATTERN)
-        self.children: list[dict[int, int]] = [{}]
-        self.ends: list[int] = [-1]
+        self.edges: dict[int, int] = {}  # trie of tokens: node and byte to the next node and the token that ends there
+        nodes = 1
         for token, i in ranks.items():
             node = 0
             for byte in token:
-                after = self.children[node].get(byte)
-                if after is None:
-                    after = self.children[node][byte] = len(self.children)
-                    self.children.append({})
-                    self.ends.append(-1)
-                node = after
-            self.ends[node] = i
+                edge = node << 8 | byte
+                if edge not in self.edges:
+                    self.edges[edge] = nodes << 32
+                    nodes += 1
+                node = self.edges[edge] >> 32
+            self.edges[edge] += i + 1
         self.made_of: dict[int, tuple[int, int] | None] = {}
         self.unreachable: set[int] = set()
         self.pieces: dict[str, list[int]] = {}
+        self.pairs: dict[int, bool] = {}
         self.states: dict[tuple, State] = {}
         self.forget()
 
     def forget(self) -> None:
         for state in self.states.values():
             state.arcs.clear()  # states refer to each other in circles
-        self.pairs: dict[tuple[int, int], bool] = {}
         self.start = State(-1, ((0, ()),))
         self.states = {(-1, self.start.threads): self.start}
 
@@ -94,7 +96,7 @@ class Transducer:
         that face each other at some time would have merged first; of equal merges the left
         one comes first.
         """
-        known = self.pairs.get((before, token))
+        known = self.pairs.get(before + 1 << 32 | token)
         if known is None:
             self.halves(token)
             known = token not in self.unreachable
@@ -108,26 +110,34 @@ class Transducer:
                     limit, right = right + 1, of_right[0]
                 else:
                     break
-            self.pairs[before, token] = known
+            self.pairs[before + 1 << 32 | token] = known
         return known
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Determinise one transition: the next state and the tokens that became final."""
-        threads, whole, last = [], None, state.last
-        children, ends, pairs = self.children, self.ends, self.pairs
-        for node, pending in state.threads:
-            after = children[node].get(byte)
-            if after is not None:
-                threads.append((after, pending))
-                token = ends[after]
+    def advance(self, threads: Iterable, last: int, byte: int) -> list[tuple[int, tuple[int, ...]]]:
+        """Read one byte: tokens under way that go on, and the text so far as a new start.
+
+        Exactly one token can end here; with what came before it, it encodes all text so far.
+        """
+        edges, pairs = self.edges, self.pairs
+        onward, whole = [], None
+        for node, pending in threads:
+            hit = edges.get(node << 8 | byte)
+            if hit is not None:
+                onward.append((hit >> 32, pending))
+                token = (hit & 0xFFFFFFFF) - 1
                 if whole is None and token >= 0:
                     before = pending[-1] if pending else last
-                    stands = pairs.get((before, token))
+                    stands = pairs.get(before + 1 << 32 | token)
                     if self.follows(before, token) if stands is None else stands:
                         whole = (*pending, token)
-        threads.append((0, whole))
-        final = ()
-        if threads[0][1] or len(threads) == 1:
+        onward.append((0, whole))
+        return onward
+
+    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+        """Determinise one transition: the next state and the tokens that became final."""
+        threads, last, final = self.advance(state.threads, state.last, byte), state.last, ()
+        whole = threads[-1][1]
+        if threads[0][1]:
             shared = 0
             while shared < len(whole) and all([len(p) > shared and p[shared] == whole[shared] for _, p in threads]):
                 shared += 1
@@ -142,13 +152,28 @@ class Transducer:
         return arc
 
     def encode_piece(self, piece: bytes) -> list[int]:
+        """The ids of one match of the split pattern.
+
+        A transition is determinised when it is needed for the second time. At the first time
+        the short rest of a piece is read with the threads themselves, since most rare words
+        never come back.
+        """
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
         state, out = self.start, []
-        for byte in piece:
+        for at, byte in enumerate(piece):
             arc = state.arcs.get(byte)
-            state, final = arc if arc is not None else self.step(state, byte)
+            if arc is None:
+                if byte not in state.arcs and len(piece) - at <= SHORT:
+                    state.arcs[byte] = None
+                    threads = state.threads
+                    for byte in piece[at:]:
+                        threads = self.advance(threads, state.last, byte)
+                    out += threads[-1][1]
+                    return out
+                arc = self.step(state, byte)
+            state, final = arc
             if final:
                 out += final
         out += state.threads[-1][1]
@@ -160,10 +185,12 @@ class Transducer:
         for piece in self.split.findall(text):
             ids = self.pieces.get(piece)
             if ids is None:
-                if max(len(self.states), len(self.pairs)) > KEPT:
+                if len(self.states) > KEPT_STATES:
                     self.forget()
-                if len(self.pieces) > KEPT:
+                if len(self.pieces) > KEPT_PIECES:
                     self.pieces.clear()
+                if len(self.pairs) > KEPT_PAIRS:
+                    self.pairs.clear()
                 ids = self.encode_piece(piece.encode("utf-8", "replace"))
                 if len(piece) <= 32:
                     self.pieces[piece] = ids
@@ -242,13 +269,13 @@ def round_trip(text: Column, rank_file: bytes) -> Column:
     def digest(texts: pa.Array) -> pa.Array:
         coder = transducer(shipped.value)
         out = []
-        for t in texts:
-            with no_cycle_search():
+        with no_cycle_search():
+            for t in texts:
                 ids = coder.encode(t.as_py() or "")
-            decoded = hashlib.sha256()
-            for part in coder.decode_stream(chunked(ids)):
-                decoded.update(part.encode())
-            out.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), decoded.hexdigest()))
+                decoded = hashlib.sha256()
+                for part in coder.decode_stream(chunked(ids)):
+                    decoded.update(part.encode())
+                out.append((len(ids), hashlib.sha256(",".join(map(coder.decimals.__getitem__, ids)).encode()).hexdigest(), decoded.hexdigest()))
         return pa.StructArray.from_arrays(
             [pa.array([x[k] for x in out], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))],
             ["n_tokens", "ids_sha256", "decoded_sha256"])
