@@ -24,7 +24,8 @@ import pyarrow as pa
 from flightscore.llm.numbering import with_positions
 from flightscore.sources.storage import materialize
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the tokenizer splits text, with single alternatives joined.
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s"""
 PIECE = "struct<piece:int,start:bigint,length:int,ids_crc32:bigint>"
 #: Ranks covered by one join key; plan rows are cut at its multiples.
 RANKS_PER_KEY = 4096
@@ -62,7 +63,7 @@ def token_pieces(text: Column, tokenizer_json: str, capacity: int = 2048, end_id
         encoding = _encoding(shipped.value)
         out = []
         for t in texts:
-            ids = np.append(encoding.encode_to_numpy(t.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+            ids = np.array([*encoding.encode_ordinary(t.as_py() or ""), end_id], "<u4")
             ends = [*range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             starts = [0, *ends[:-1]]
             out.append([{"piece": k, "start": a, "length": b - a, "ids_crc32": crc32(ids[a:b].tobytes())}
