@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"""
 #: States, pieces and token pairs that a worker keeps; beyond it that table starts anew.
 KEPT_STATES, KEPT_PIECES, KEPT_PAIRS = 250_000, 500_000, 700_000
 #: Bytes that are read without determinising at most.
