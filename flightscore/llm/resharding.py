@@ -92,10 +92,12 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16) -> tuple[DataF
 
     A document counts the UTF-8 bytes of its text plus 1; a null text has none. Returns all
     columns with `size`, `shard` and `slot` (gapless from 0 within the shard), and the shards
-    that changed. `old_shard` gives each row's present shard, from 0; null counts as 0.
+    that changed. `old_shard` gives each row's present shard, from 0; null counts as 0. Columns
+    of `docs` that are named like the new ones are replaced.
     """
-    placed = (docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-              .withColumn("_old", F.coalesce(old_shard, F.lit(0)).cast("int"))
+    kept = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    placed = (docs.withColumn("_old", F.coalesce(old_shard, F.lit(0)).cast("int")).select(*kept, "_old")
+              .withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
               .withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int")))
     found = placed.groupBy("_old", "_block").agg(F.count("*"), F.sum("size")).collect()  # at most BLOCKS a shard
     blocks = sorted(Block(*row) for row in found)
@@ -109,7 +111,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16) -> tuple[DataF
     rank = F.expr("row_number() over (partition by shard, _old, _block order by doc_id, text)")
     return (placed.join(F.broadcast(targets), (F.col("_old") == F.col("_from")) & (F.col("_block") == F.col("_part")))
             .withColumn("slot", F.col("_start") + rank - 1)
-            .select(*docs.columns, "size", "shard", "slot"), changed)
+            .select(*kept, "size", "shard", "slot"), changed)
 
 
 def rewrite(resharded: DataFrame, changed: set[int], folder: str) -> DataFrame:

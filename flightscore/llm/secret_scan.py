@@ -90,14 +90,15 @@ def findings(ledger: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
 
 def by_path(docs: DataFrame, found: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """All columns of `docs` and `secrets`: the findings of each row's text in order of start,
-    then of the rules, as an array of (start, place, kind, end); empty where there are none."""
+    then of the rules, as an array of (start, place, kind, end); empty where there are none. A
+    column of that name in `docs` is replaced."""
     kinds = [r.kind for r in (RULES if rules is None else rules)]
     place = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind")).cast("int")
     spans = found.groupBy(F.col("blob").alias("_blob")).agg(
         F.sort_array(F.collect_list(F.struct("start", place.alias("place"), "kind", "end"))).alias("secrets"))
     none = F.array().cast("array<struct<start:bigint,place:int,kind:string,end:bigint>>")
     return (docs.withColumn("_id", blob_id(F.col("text"))).join(spans, F.col("_id") == F.col("_blob"), "left")
-            .select(*[docs[c] for c in docs.columns], F.coalesce("secrets", none).alias("secrets")))
+            .select(*[docs[c] for c in docs.columns if c != "secrets"], F.coalesce(spans["secrets"], none).alias("secrets")))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
