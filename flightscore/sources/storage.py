@@ -2,8 +2,8 @@
 
 Intermediate results are cut from their lineage with `DataFrame.checkpoint()`, which
 writes them to the folder the cluster names in `spark.checkpoint.dir`: a shared
-folder that outlives a lost executor. When a session has no such folder (a local
-test session), one is created for it once.
+folder that outlives a lost executor. When a local test session has no such
+folder, one is created for it once; a cluster session without one is an error.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         named = tempfile.mkdtemp(prefix="flightscore-checkpoints-")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named
