@@ -152,8 +152,12 @@ def daily_features_all_days(inputs: Inputs, first_day=None, last_day=None,
     flights = pick(inputs.flights)
     base = _attach_totals(flights, pick(inputs.pnr_flights), pick(inputs.bags),
                           inputs.pnr_remarks, inputs.airports)
-    hist = trailing_route_delay_all_days(inputs.flights)
-    base = base.join(hist, [*ROUTE, DAY], "left")
+    past = inputs.flights
+    if first_day is not None:
+        past = past.where(F.col(DAY) >= F.date_sub(F.to_date(F.lit(str(first_day))), 30))
+    if last_day is not None:
+        past = past.where(F.col(DAY) <= F.to_date(F.lit(str(last_day))))
+    base = base.join(trailing_route_delay_all_days(past), [*ROUTE, DAY], "left")
     return _daily_formulas(base, keep or [])
 
 

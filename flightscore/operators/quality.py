@@ -22,19 +22,20 @@ def flight_key_duplicates(flights: DataFrame) -> DataFrame:
 
 
 def orphan_child_rows(flights: DataFrame, pnr: DataFrame, bags: DataFrame, remarks: DataFrame) -> DataFrame:
-    """Child rows pointing at no flight (a null key part never matches)."""
-    keys = flights.select(*KEY).where(F.col(DAY).isNotNull() & F.col("company_id").isNotNull()
-                                      & F.col("flight_number").isNotNull()).distinct()
-    numbers = flights.select("flight_number").where(F.col("flight_number").isNotNull()).distinct()
+    """Child rows pointing at no flight (a null key part never matches).
 
-    def count(df, on, name):
-        orphans = df.join(on, on.columns, "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
-        total = df.agg(F.count(F.lit(1)).alias("total_rows"))
-        return orphans.crossJoin(total).select(F.lit(name).alias("table_name"),
-                                               F.col("orphan_rows").cast("long"), F.col("total_rows").cast("long"))
+    Child rows are counted per key before the join, so each table is read once and a flight
+    with very many rows is one row in the join."""
+    def count(df, name):
+        on = df.columns
+        known = flights.select(*on).distinct().withColumn("_known", F.lit(True))
+        rows = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_c")).join(known, on, "left")
+        return rows.agg(F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_c"))), F.lit(0)).alias("orphan_rows"),
+                        F.coalesce(F.sum("_c"), F.lit(0)).alias("total_rows")).select(
+            F.lit(name).alias("table_name"), "orphan_rows", "total_rows")
 
-    return (count(pnr.select(*KEY), keys, "pnr_flights").unionByName(count(bags.select(*KEY), keys, "bags"))
-            .unionByName(count(remarks.select("flight_number"), numbers, "pnr_remarks")))
+    return (count(pnr.select(*KEY), "pnr_flights").unionByName(count(bags.select(*KEY), "bags"))
+            .unionByName(count(remarks.select("flight_number"), "pnr_remarks")))
 
 
 def airport_code_conflicts(airports: DataFrame) -> DataFrame:
@@ -78,13 +79,15 @@ def approx_feature_quantiles(features: DataFrame, accuracy: int = 10000) -> Data
         for i, (f, q) in enumerate(APPROX_THRESHOLDS)])))
 
 
-def approx_distinct_bookings(pnr: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per flight: exact booking rows and a HyperLogLog++ estimate of distinct locators."""
+def approx_distinct_bookings(pnr: DataFrame) -> DataFrame:
+    """Per flight: booking rows and distinct locators.
+
+    A flight has too few bookings for a sketch to save anything. They are counted exactly, by
+    flight and locator first, so repeated rows shrink before the shuffle."""
     keyed = pnr.where(F.col("company_id").isNotNull() & F.col("flight_number").isNotNull() & F.col(DAY).isNotNull())
-    return keyed.groupBy(*KEY).agg(
-        F.count(F.lit(1)).cast("long").alias("booking_rows"),
-        F.approx_count_distinct("record_locator", rsd).alias("_est")).select(
-        *KEY, "booking_rows", F.least(F.col("_est"), F.col("booking_rows")).cast("long").alias("distinct_locators_estimate"))
+    per_locator = keyed.groupBy(*KEY, "record_locator").agg(F.count(F.lit(1)).alias("_c"))
+    return per_locator.groupBy(*KEY).agg(F.sum("_c").alias("booking_rows"),
+                                         F.count("record_locator").alias("distinct_locators_estimate"))
 
 
 def approx_daily_delay_quantiles(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -103,9 +106,10 @@ def heavy_bag_flights(bags: DataFrame, support: float = 0.001) -> DataFrame:
     """
     per_key = bags.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_c"))
     total = per_key.agg(F.sum("_c").alias("_n"))
-    keyed = per_key.where(F.col("company_id").isNotNull() & F.col("flight_number").isNotNull()
-                          & F.col(DAY).isNotNull())
-    return (keyed.crossJoin(F.broadcast(total)).where(F.col("_c") >= F.col("_n") * support)
+    # The test for whole keys rests on the count too. On its own it would move into one of the
+    # two reads of `per_key`, and they could no longer share a scan.
+    whole = F.col("company_id").isNotNull() & F.col("flight_number").isNotNull() & F.col(DAY).isNotNull()
+    return (per_key.crossJoin(F.broadcast(total)).where(F.when(whole, F.col("_c")) >= F.col("_n") * support)
             .select(*KEY, F.col("_c").cast("long").alias("bag_rows_estimate")))
 
 

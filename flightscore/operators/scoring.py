@@ -171,7 +171,8 @@ def rank_batch(table: DataFrame, features: list[str] = FEATURES,
 
 def rank_daily(table: DataFrame, features: list[str] = FEATURES,
                splits: int | None = None) -> DataFrame:
-    """Add the four `daily` results: percent-rank score, rank with gaps, percentile, class.
+    """Add the `daily` results: percent-rank score, rank with gaps, percentile, class, and the
+    feature that ranks highest (the first of equals).
 
     Rows with a null day are dropped: the daily profile always scores a named day.
     `table` must carry a row id (`with_row_id`) fixed by materializing it.
@@ -182,7 +183,10 @@ def rank_daily(table: DataFrame, features: list[str] = FEATURES,
     z = terms[0]
     for t in terms[1:]:
         z = z + t
-    df = _score_standing(df.select("*", z.cast("long").alias("_z")), splits)
+    names = F.array(*[F.lit(f) for f in features])
+    standing = F.array(*[t.cast("long") for t in terms])
+    driver = F.element_at(names, F.array_position(standing, F.array_max(standing)).cast("int"))
+    df = _score_standing(df.select("*", z.cast("long").alias("_z"), driver.alias("_driver")), splits)
     n = F.col("_n")
     out = df.select(
         *table.columns,
@@ -190,7 +194,8 @@ def rank_daily(table: DataFrame, features: list[str] = FEATURES,
         .otherwise(F.lit(0.0)).alias("difficulty_score"),
         (F.col("_higher") + 1).cast("int").alias("daily_rank"),
         F.when(n > 1, F.col("_higher").cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
-        .alias("daily_percentile"))
+        .alias("daily_percentile"),
+        F.col("_driver").alias("primary_driver"))
     return out.withColumn("difficulty_class", difficulty_class(F.col("daily_percentile")))
 
 

@@ -115,6 +115,19 @@ GROUP BY ALL
 """
 
 
+def route_history_coverage(flights: DataFrame, days: int = 30) -> DataFrame:
+    """Per route and day, on how many of the `days` days before a flight of the route departed.
+
+    It tells how far the route's mean delay can be trusted. A route with a null part has no
+    history, as in the daily features, so it gets 0.
+    """
+    per_day = (flights.where(F.col(DAY).isNotNull()).groupBy(*ROUTE, DAY)
+               .agg(F.max(F.col(ACTUAL_DEP).isNotNull().cast("long")).alias("_departed")))
+    w = Window.partitionBy(*ROUTE).orderBy(F.unix_date(F.col(DAY))).rangeBetween(-days, -1)
+    covered = F.when(_key_present(ROUTE), F.sum("_departed").over(w))
+    return per_day.select(*ROUTE, DAY, F.coalesce(covered, F.lit(0)).alias("days_with_departure"))
+
+
 def trailing_route_delay_all_days(flights: DataFrame, days: int = 30) -> DataFrame:
     """For every (route, day) present in `flights` with all route parts non-null, the
     trailing mean delay of the `days` days before that day (null when none departed).

@@ -59,6 +59,10 @@ def active_remarks(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
                                  read_table(spark, tables_dir, "flights"), as_of)
 
 
+def route_history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals.route_history_coverage(read_table(spark, tables_dir, "flights"))
+
+
 def international_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     flights = read_table(spark, tables_dir, "flights")
     return totals.international_flags(flights, read_table(spark, tables_dir, "airports")).select(
@@ -397,15 +401,9 @@ def gradient_boosting_model(spark, tables_dir):
     return models.Holdout(_scored(spark, tables_dir), fit=("boosting",)).accuracy("gb_predicted_difficult")
 
 
-def holdout_predictions(spark, tables_dir):
-    scored = _scored(spark, tables_dir)
-    return models.holdout_predictions(models.Holdout(scored))
-
-
 def _rf_holdout(spark, tables_dir):
-    scored = _scored(spark, tables_dir)
-    preds = models.holdout_predictions(models.Holdout(scored))
-    return preds, (F.col("difficulty_class") == "Difficult").cast("int"), F.col("rf_predicted_difficult")
+    preds = models.Holdout(_scored(spark, tables_dir), fit=("forest",)).predictions
+    return preds, F.col("label"), F.col("rf_predicted_difficult")
 
 
 def classification_report(spark, tables_dir):

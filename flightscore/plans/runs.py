@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from flightscore.functions.features import DAY, FEATURES, KEY
 from flightscore.operators import features as feat
-from flightscore.operators import reports, scoring
+from flightscore.operators import models, reports, scoring
+from flightscore.operators.versions import day_versions, outdated, record
 from flightscore.plans import jobs
 from flightscore.sources.exports import (
-    read_csv_export, read_day_partitions, stored_days, write_csv_export, write_day_partitions,
+    read_csv_export, read_day_partitions, write_csv_export, write_day_partitions,
 )
 from flightscore.sources.storage import materialize, work_dir
 from flightscore.sources import raw
@@ -45,6 +46,16 @@ def export_order() -> list:
     return [F.asc_nulls_last(c) for c in [DAY, "daily_rank", "company_id", "flight_number"]]
 
 DAILY_SCORED_COLUMNS = [*feat.DAILY_FEATURE_COLUMNS, *scoring.RESULT_COLUMNS]
+DAILY_FEATURES = """
+    company_id string, flight_number long, scheduled_departure_date_local date,
+    scheduled_departure_station_code string, scheduled_arrival_station_code string,
+    scheduled_departure_datetime_local timestamp_ntz, actual_departure_datetime_local timestamp_ntz,
+    total_pax long, total_bags long, total_ssr long, ground_time_pressure double, insufficient_ground_time int,
+    load_factor double, family_complexity double, bags_per_pax double, transfer_bag_pct double,
+    ssr_intensity double, historical_delay double, is_peak_hour int, aircraft_size int, is_international int,
+    high_stress_flight int"""
+DAILY_SCORED = f"""{DAILY_FEATURES},
+    difficulty_score double, daily_rank int, daily_percentile double, difficulty_class string"""
 INCREMENTAL_COLUMNS = [*KEY, *scoring.RESULT_COLUMNS]
 
 
@@ -72,77 +83,79 @@ def scored_detail_export(spark: SparkSession, tables_dir: str, out_dir: str | No
     return _export_batch(spark, tables_dir, _out(spark, out_dir, "batch-scoring"))[1]
 
 
-def _write_features(spark: SparkSession, tables_dir: str, store: str, first_day=None, last_day=None,
-                    days: DataFrame | None = None) -> None:
-    table = feat.daily_features_all_days(load_inputs(spark, tables_dir), first_day, last_day, days=days)
-    write_day_partitions(table, store)
+def _stored_scores(spark: SparkSession, out: str) -> DataFrame:
+    return read_day_partitions(spark, os.path.join(out, "scored"), DAILY_SCORED)
 
 
-def _score_stored(spark: SparkSession, features_store: str, scored_store: str, days: DataFrame | None = None) -> None:
-    stored = read_day_partitions(spark, features_store, feat.DAILY_FEATURE_COLUMNS)
+def _stored_features(spark: SparkSession, out: str) -> DataFrame:
+    return read_day_partitions(spark, os.path.join(out, "features"), DAILY_FEATURES)
+
+
+def _write_features(spark: SparkSession, tables_dir: str, out: str, days: DataFrame | None = None) -> None:
+    table = feat.daily_features_all_days(load_inputs(spark, tables_dir), days=days)
+    write_day_partitions(table, os.path.join(out, "features"))
+
+
+def _score_stored(spark: SparkSession, out: str, days: DataFrame | None = None) -> None:
+    stored = _stored_features(spark, out)
     if days is not None:
         stored = stored.join(days, DAY, "left_semi")
     scored = scoring.rank_daily(materialize(scoring.with_row_id(stored))).select(*DAILY_SCORED_COLUMNS)
-    write_day_partitions(scored, scored_store)
+    write_day_partitions(scored, os.path.join(out, "scored"))
 
 
 def daily_feature_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the daily-profile features of every day and store them partitioned by day."""
-    store = os.path.join(_out(spark, out_dir, "daily"), "features")
-    _write_features(spark, tables_dir, store)
-    return read_day_partitions(spark, store, feat.DAILY_FEATURE_COLUMNS)
+    out = _out(spark, out_dir, "daily")
+    _write_features(spark, tables_dir, out)
+    return _stored_features(spark, out)
 
 
 def daily_scoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the stored daily features day by day and store the scores by day."""
     out = _out(spark, out_dir, "daily")
-    features_store, scored_store = os.path.join(out, "features"), os.path.join(out, "scored")
-    if read_day_partitions(spark, features_store, [DAY]) is None:
-        _write_features(spark, tables_dir, features_store)
-    _score_stored(spark, features_store, scored_store)
-    return read_day_partitions(spark, scored_store, DAILY_SCORED_COLUMNS)
+    if _stored_features(spark, out).isEmpty():
+        _write_features(spark, tables_dir, out)
+    _score_stored(spark, out)
+    return _stored_scores(spark, out)
+
+
+def _refresh_scores(spark: SparkSession, tables_dir: str, out: str, last_day=None) -> None:
+    """Score the days up to `last_day` whose stored scores are absent or out of date."""
+    versions = day_versions(load_inputs(spark, tables_dir), lookback=30)
+    if last_day is not None:
+        versions = versions.where(F.col(DAY) <= F.to_date(F.lit(str(last_day))))
+    store = os.path.join(out, "versions")
+    todo = outdated(spark, versions, store)
+    if not todo.isEmpty():
+        _write_features(spark, tables_dir, out, todo)
+        _score_stored(spark, out, todo)
+        record(todo, store)
 
 
 def incremental_daily_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               last_day=None) -> DataFrame:
-    """Score only the days (up to `last_day`, if given) that the stored scored table
-    lacks. Each day's partition is swapped in whole at commit, so a stopped run leaves
-    every day either complete or absent, and the next run picks up the rest."""
+    """Score only the days (up to `last_day`, if given) that the stored scored table lacks.
+
+    A stored day counts as lacking once its own inputs, or the departures of the 30 days
+    before it, have changed. So the order in which days arrive does not matter. Each day's
+    partition is swapped in whole at commit, so a stopped run leaves every day either
+    complete or absent, and the next run picks up the rest.
+    """
     out = _out(spark, out_dir, "daily")
-    features_store, scored_store = os.path.join(out, "features"), os.path.join(out, "scored")
-    flights = read_table(spark, tables_dir, "flights")
-    wanted = flights.select(DAY).where(F.col(DAY).isNotNull())
-    if last_day is not None:
-        wanted = wanted.where(F.col(DAY) <= F.to_date(F.lit(str(last_day))))
-    wanted = wanted.distinct()
-    have = stored_days(spark, scored_store)
-    missing = wanted if have is None else wanted.join(have, DAY, "left_anti")
-    missing = materialize(missing)
-    if not missing.isEmpty():
-        _write_features(spark, tables_dir, features_store, days=missing)
-        _score_stored(spark, features_store, scored_store, days=missing)
-    stored = read_day_partitions(spark, scored_store, INCREMENTAL_COLUMNS)
-    if stored is None:
-        return spark.createDataFrame([], materialize(missing).select(DAY).schema).select(DAY)
-    return stored
+    _refresh_scores(spark, tables_dir, out, last_day)
+    return _stored_scores(spark, out).select(*INCREMENTAL_COLUMNS)
 
 
 def morning_report_run(spark: SparkSession, tables_dir: str, as_of: str = jobs.DEFAULT_AS_OF,
                        out_dir: str | None = None) -> DataFrame:
-    """The morning run for `as_of`: make sure every earlier day is scored, re-score
-    `as_of` and the next day from fresh inputs, then publish the five reports from the
-    stored scored table. Rerunning the same date rewrites the same partitions and
-    reports, leaving the store as after one run."""
+    """The morning run for `as_of`: bring the stored scores of all days up to the next one
+    up to date, then publish the five reports from them. Days that were stored before they
+    departed are scored again. Rerunning the same date leaves the store as after one run."""
     out = _out(spark, out_dir, "daily")
-    features_store, scored_store = os.path.join(out, "features"), os.path.join(out, "scored")
     tomorrow = jobs._as_of_plus(as_of, 1)
-    incremental_daily_scoring(spark, tables_dir, out, last_day=jobs._as_of_plus(as_of, -1))
-    _write_features(spark, tables_dir, features_store, as_of, tomorrow)
-    days = read_day_partitions(spark, features_store, [DAY]).where(
-        F.col(DAY).between(F.to_date(F.lit(as_of)), F.to_date(F.lit(tomorrow)))).distinct()
-    if not days.isEmpty():
-        _score_stored(spark, features_store, scored_store, days=days)
-    stored = read_day_partitions(spark, scored_store, DAILY_SCORED_COLUMNS)
+    _refresh_scores(spark, tables_dir, out, tomorrow)
+    stored = _stored_scores(spark, out)
     up_to = stored.where(F.col(DAY) <= F.to_date(F.lit(tomorrow)))
     published = {
         "top_alerts": reports.top_alerts(up_to, as_of),
@@ -152,20 +165,46 @@ def morning_report_run(spark: SparkSession, tables_dir: str, as_of: str = jobs.D
         "next_day_risks": reports.next_day_risks(up_to, as_of),
     }
     for name, df in published.items():
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "reports", as_of, name))
+        df.write.mode("overwrite").parquet(os.path.join(out, "reports", as_of, name))
     return stored.where(F.col(DAY).between(F.to_date(F.lit(as_of)), F.to_date(F.lit(tomorrow))))
 
 
+def daily_driver_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the main driver of every departure under the daily profile, by day, and count
+    the Difficult departures per driver."""
+    store = os.path.join(_out(spark, out_dir, "daily-drivers"), "drivers")
+    table = materialize(scoring.with_row_id(feat.daily_features_all_days(load_inputs(spark, tables_dir))))
+    drivers = scoring.rank_daily(table).select(*KEY, "difficulty_class", "primary_driver")
+    write_day_partitions(drivers, store)
+    return (read_day_partitions(spark, store, drivers.schema).where(F.col("difficulty_class") == "Difficult")
+            .groupBy("primary_driver").agg(F.count(F.lit(1)).alias("difficult_flights")))
+
+
+def write_predictions(spark: SparkSession, predictions: DataFrame, out: str) -> DataFrame:
+    """Write the predictions export under `out`, by day and flight, and read it back."""
+    path = os.path.join(out, "predictions")
+    write_csv_export(predictions, path, [F.col(DAY), F.col("flight_number")])
+    return read_csv_export(spark, path, predictions.schema)
+
+
+def holdout_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit both classifiers, export their predictions for the test week and return the export."""
+    holdout = models.Holdout(jobs._scored(spark, tables_dir))
+    return write_predictions(spark, models.holdout_predictions(holdout), _out(spark, out_dir, "predictions"))
+
+
 # ---------------------------------------------------------------- raw text ingest
 
 
 def raw_flights_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the text flight exports, append the usable lines to a flight store and write
-    the unusable ones to a quarantine folder; returns the typed lines."""
+    """Type the text flight exports, add the usable lines to a flight store and write the
+    unusable ones to a quarantine folder; returns the typed lines. The store is kept by
+    export file, so reading a file again replaces its lines."""
     out = _out(spark, out_dir, "raw-ingest")
     raw_lines = read_table(spark, tables_dir, "flights_raw")
     typed = raw.ingest_flights(raw_lines)
-    typed.write.mode("append").parquet(os.path.join(out, "flights"))
+    (typed.hint("rebalance", F.col("source_file")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(os.path.join(out, "flights")))
     raw.quarantined_lines(raw_lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return typed
 
@@ -193,5 +232,7 @@ def streaming_bag_totals(spark: SparkSession, tables_dir: str, out_dir: str | No
     return bags_stream.streaming_bag_totals(spark, tables_dir, _out(spark, out_dir, "bag-stream"))
 
 
-def streaming_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return daily_stream.streaming_daily_scores(spark, tables_dir, _out(spark, out_dir, "daily-stream"))
+def streaming_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           complete_through=None) -> DataFrame:
+    return daily_stream.streaming_daily_scores(spark, tables_dir, _out(spark, out_dir, "daily-stream"),
+                                               complete_through)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from flightscore.functions.features import DAY, DEST
 from flightscore.operators import insights, models, profiles
 from flightscore.plans import jobs, runs
-from flightscore.sources.exports import read_csv_export, write_csv_export
 from flightscore.sources.storage import materialize, work_dir
 from flightscore.sources.tables import input_row_counts, load_inputs
 
@@ -132,8 +131,7 @@ def ml_validation_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     scored = scored if scored is not None else materialize(jobs._scored(spark, tables_dir))
     holdout = models.Holdout(scored)
     preds = materialize(models.holdout_predictions(holdout))
-    write_csv_export(preds, os.path.join(out, "predictions"), [F.col(DAY), F.col("flight_number")])
-    read_csv_export(spark, os.path.join(out, "predictions"), preds.schema)
+    runs.write_predictions(spark, preds, out)
     label = (F.col("difficulty_class") == "Difficult").cast("int")
     return _union([
         holdout.accuracy("rf_predicted_difficult").transform(lambda d: wide_to_long(d, "random_forest_holdout")),

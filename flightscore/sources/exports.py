@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from flightscore.functions.features import DAY
 
@@ -36,21 +35,25 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_day_partitions(df: DataFrame, path: str) -> None:
-    """Write `df` as Parquet partitioned by day, replacing only the days present in `df`."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write `df` as Parquet partitioned by day, replacing only the days present in `df`.
+
+    Rows are gathered by day first, so a day is a few files of fair size, and a very large
+    day is split over several tasks.
+    """
+    (df.hint("rebalance", F.col(DAY)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(path))
 
 
-def read_day_partitions(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    """Read a day-partitioned store with its columns in `columns` order; None if absent."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.select(*columns)
+def _has_days(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    days = jvm.org.apache.hadoop.fs.Path(path, f"{DAY}=*")
+    found = days.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(days)
+    return found is not None and len(found) > 0
 
 
-def stored_days(spark: SparkSession, path: str) -> DataFrame | None:
-    """Days present in a day-partitioned store (read from the partition column only)."""
-    df = read_day_partitions(spark, path, [DAY])
-    return None if df is None else df.distinct()
+def read_day_partitions(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The columns of `schema` from a day-partitioned store; empty if no day is stored yet."""
+    empty = spark.createDataFrame([], schema)
+    if not _has_days(spark, path):
+        return empty
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema])

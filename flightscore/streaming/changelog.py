@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from flightscore.functions.features import DAY
+
 
 def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:
     batch.write.mode("overwrite").parquet(os.path.join(path, f"epoch={epoch_id}"))
@@ -59,3 +61,19 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def stage_stream(spark: SparkSession, path: str, schema: T.StructType, out_dir: str, name: str,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Copy what a streamed table holds now to a staged table, each row once even after a
+    restart, and return all that is staged. A table with a day is staged by day."""
+    staged = os.path.join(out_dir, "staged", name)
+    by_day = [DAY] if DAY in schema.names else []
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        rows = batch.hint("rebalance", *[F.col(c) for c in by_day])
+        rows.write.mode("overwrite").partitionBy(*by_day).parquet(os.path.join(staged, f"epoch={epoch}"))
+
+    run_available(stream_table(spark, path, schema, files_per_batch),
+                  os.path.join(out_dir, "_checkpoints", f"stage_{name}"), write, output_mode="append")
+    return spark.read.schema(schema).parquet(staged).select(*schema.names)

@@ -1,14 +1,11 @@
 """Batch-profile scores per day, published as each day's inputs complete.
 
-The four fact inputs stream into staged copies (one restartable query each, every
-micro-batch written once under its batch id). A day closes when every input has
-been drained up to the current end of its stream and the day is older than the
-`hold_days` newest days seen in the flights; a closed day is scored from the staged
-tables and written as its own partition, once. Ranking is within a day, so scoring
-a closed day alone gives exactly the rows a full batch run gives it.
-
-Remarks carry no date and count toward every day of their flight number, so a
-remark that arrives after its flights' days have closed is not reflected in them.
+The four fact inputs stream into staged copies kept by day (one restartable query each,
+every micro-batch written once under its batch id). The caller names the last day whose
+inputs are complete; without a name, the inputs are taken as complete as they stand. All
+that has arrived, remarks included, is staged before a day is scored. A complete day is
+published once. Should rows for it arrive all the same, its partition is replaced, so the
+final rows never depend on the order of arrival.
 """
 
 from __future__ import annotations
@@ -21,41 +18,35 @@ from pyspark.sql import functions as F
 from flightscore.functions.features import DAY, KEY
 from flightscore.operators import features as feat
 from flightscore.operators import scoring
-from flightscore.sources.exports import read_day_partitions, stored_days, write_day_partitions
+from flightscore.operators.versions import day_versions, outdated, record
+from flightscore.sources.exports import read_day_partitions, write_day_partitions
 from flightscore.sources.storage import materialize
 from flightscore.sources.tables import SCHEMAS, Inputs, read_table, table_path
-from flightscore.streaming.changelog import run_available, stream_table, write_epoch
+from flightscore.streaming.changelog import stage_stream
 
 STREAMED = ["flights", "pnr_flights", "bags", "pnr_remarks"]
 RESULT_COLUMNS = [*KEY, "difficulty_score", "daily_rank", "daily_percentile", "difficulty_class", "primary_driver"]
 
 
-def _stage(spark: SparkSession, tables_dir: str, out_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
-    staged = os.path.join(out_dir, "staged", name)
-    stream = stream_table(spark, table_path(tables_dir, name), SCHEMAS[name], files_per_batch)
-    run_available(stream, os.path.join(out_dir, "_checkpoints", f"stage_{name}"),
-                  lambda df, epoch: write_epoch(df, staged, epoch), output_mode="append")
-    return spark.read.parquet(staged).drop("epoch")
-
-
-def streaming_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str, hold_days: int = 0,
+def streaming_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str, complete_through=None,
                            files_per_batch: int | None = None) -> DataFrame:
-    staged = {n: _stage(spark, tables_dir, out_dir, n, files_per_batch) for n in STREAMED}
+    staged = {n: stage_stream(spark, table_path(tables_dir, n), SCHEMAS[n], out_dir, n, files_per_batch)
+              for n in STREAMED}
     inputs = Inputs(staged["flights"], staged["pnr_flights"], staged["pnr_remarks"], staged["bags"],
                     read_table(spark, tables_dir, "airports"))
-    output = os.path.join(out_dir, "scores")
-
-    days = inputs.flights.select(DAY).where(F.col(DAY).isNotNull()).distinct()
-    newest = days.agg(F.max(DAY).alias("_max"))
-    closed = days.crossJoin(F.broadcast(newest)).where(F.col(DAY) <= F.date_sub(F.col("_max"), hold_days)).select(DAY)
-    done = stored_days(spark, output)
-    todo = materialize(closed if done is None else closed.join(done, DAY, "left_anti"))
-    if not todo.isEmpty():
-        def pick(df: DataFrame) -> DataFrame:
-            return df.join(todo, DAY, "left_semi")
-
-        day_inputs = Inputs(pick(inputs.flights), pick(inputs.pnr_flights), inputs.pnr_remarks,
-                            pick(inputs.bags), inputs.airports)
-        table = materialize(scoring.with_row_id(feat.batch_feature_table(day_inputs)))
-        write_day_partitions(scoring.rank_batch(table).select(*RESULT_COLUMNS), output)
-    return read_day_partitions(spark, output, RESULT_COLUMNS)
+    output, versions_store = os.path.join(out_dir, "scores"), os.path.join(out_dir, "versions")
+    versions = day_versions(inputs)
+    if complete_through is not None:
+        versions = versions.where(F.col(DAY) <= F.to_date(F.lit(str(complete_through))))
+    todo = outdated(spark, versions, versions_store)
+
+    def pick(df: DataFrame) -> DataFrame:
+        return df.join(todo, DAY, "left_semi")
+
+    day_inputs = Inputs(pick(inputs.flights), pick(inputs.pnr_flights), inputs.pnr_remarks, pick(inputs.bags),
+                        inputs.airports)
+    table = materialize(scoring.with_row_id(feat.batch_feature_table(day_inputs)))
+    scores = scoring.rank_batch(table).select(*RESULT_COLUMNS)
+    write_day_partitions(scores, output)
+    record(todo, versions_store)
+    return read_day_partitions(spark, output, scores.schema)

@@ -1,7 +1,7 @@
 """Flight status feed as a stream: current status per flight, and the flight table
 with actual times updated from the feed.
 
-Both are one streaming aggregation per flight key whose aggregates do not care about
+Both rest on one aggregation per flight key whose aggregates do not care about
 arrival order or re-delivery: the latest message is the max of (received_at,
 update_id, ...), the message count is the size of the set of update ids. So late,
 out-of-order and repeated messages give the same final rows, and the state per key
@@ -10,20 +10,20 @@ is a handful of messages.
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightscore.functions.features import ACTUAL_DEP, DAY, KEY
-from flightscore.sources.exports import read_day_partitions
+from flightscore.operators.versions import content_sum
+from flightscore.sources.exports import read_day_partitions, write_day_partitions
+from flightscore.sources.storage import materialize
 from flightscore.sources.tables import FLIGHT_UPDATES, FLIGHTS, conform, table_path
-from flightscore.streaming.changelog import latest_per_key, run_available, stream_table, write_epoch
+from flightscore.streaming.changelog import latest_per_key, run_available, stage_stream, stream_table, write_epoch
 
 ACTUAL_ARR = "actual_arrival_datetime_local"
 STATUS_COLUMNS = ["status", "received_at", "update_id", "message_count", "first_received_at"]
-APPLY_COLUMNS = ["last_status", "departure", "arrival"]
 
 
 def _keyed(updates: DataFrame) -> DataFrame:
@@ -75,58 +75,34 @@ def flight_status_latest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return latest_per_key(spark, log, KEY, STATUS_COLUMNS, schema)
 
 
-# Flights of a day are spread over hash buckets, so an update rewrites only the slice of
-# the day its flights live in. A new store gets one bucket per FLIGHTS_PER_BUCKET flights;
-# an existing store keeps the bucket count it was written with.
-FLIGHTS_PER_BUCKET = 1_000_000
-BUCKET = "flight_bucket"
-
-
-def _bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("company_id", "flight_number"), F.lit(buckets)))
-
-
-def _bucket_count(spark: SparkSession, store: str, flights: DataFrame) -> int:
-    stored = read_day_partitions(spark, store, [BUCKET])
-    if stored is not None:
-        return int(stored.agg(F.max(BUCKET)).first()[0]) + 1
-    return max(1, min(1024, math.ceil(flights.count() / FLIGHTS_PER_BUCKET)))
-
-
-def _write_slices(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY, BUCKET).parquet(path))
+def _on_days(df: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of `df` on the listed days, where a null day is a day like any other."""
+    wanted = days.select(F.col(DAY).alias("_day"))
+    return df.join(wanted, F.col(DAY).eqNullSafe(F.col("_day")), "left_semi")
 
 
 def flight_status_upsert(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Merge the feed into a stored copy of the flight table, partitioned by day and a
-    hash bucket of the flight.
+    """Merge the feed into a stored copy of the flight table, partitioned by day.
 
-    Each micro-batch logs the flights it changed, notes messages for unknown flights,
-    and rewrites only the (day, bucket) partitions those flights belong to, from the
-    original flight rows and the newest state of every flight in them.
+    New messages are staged by day as they came. Then each day whose flights or messages
+    changed since it was last merged is merged again, so new flights enter, late messages
+    count, and a stopped run is made good by the next. Messages for unknown flights are
+    listed, whole, in `unknown_flight_messages`.
     """
     flights = conform(spark.read.parquet(table_path(tables_dir, "flights")), "flights")
-    store = os.path.join(out_dir, "flights")
-    buckets = _bucket_count(spark, store, flights)
-    base = _bucket(flights, buckets)
-    log = os.path.join(out_dir, "times_changelog")
-    unknown = os.path.join(out_dir, "unknown_flight_messages")
-    if read_day_partitions(spark, store, [DAY]) is None:
-        _write_slices(base, store)
-    state_schema = times_aggregate(spark.createDataFrame([], FLIGHT_UPDATES)).schema
-    slice_key = [DAY, BUCKET]
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, log, epoch)
-        batch.join(base.select(*KEY), KEY, "left_anti").write.mode("overwrite").parquet(
-            os.path.join(unknown, f"epoch={epoch}"))
-        slices = _bucket(batch, buckets).select(*slice_key).distinct()
-        state = _bucket(latest_per_key(spark, log, KEY, APPLY_COLUMNS, state_schema), buckets).join(
-            slices, slice_key, "left_semi").drop(BUCKET)
-        touched = base.join(slices, slice_key, "left_semi")
-        _write_slices(apply_status(touched, state), store)
-
-    stream = stream_table(spark, table_path(tables_dir, "flight_updates"), FLIGHT_UPDATES)
-    run_available(times_aggregate(stream), os.path.join(out_dir, "_checkpoints", "times"), on_batch)
-    return read_day_partitions(spark, store, [f.name for f in FLIGHTS.fields])
+    messages = stage_stream(spark, table_path(tables_dir, "flight_updates"), FLIGHT_UPDATES, out_dir, "flight_updates")
+    store, merged = os.path.join(out_dir, "flights"), os.path.join(out_dir, "merged_days")
+
+    heard = messages.groupBy(F.col(DAY).alias("_day")).agg(F.count(F.lit(1)).alias("_messages"))
+    days = flights.groupBy(DAY).agg(content_sum(*flights.columns).alias("_rows"))
+    now = days.join(heard, F.col(DAY).eqNullSafe(F.col("_day")), "left").select(
+        DAY, F.xxhash64("_rows", "_messages").alias("version"))
+    known = read_day_partitions(spark, merged, now.schema).select(F.col(DAY).alias("_day"), F.col("version").alias("_v"))
+    todo = materialize(now.join(known, F.col(DAY).eqNullSafe(F.col("_day")) & (F.col("version") == F.col("_v")),
+                                "left_anti"))
+
+    write_day_partitions(apply_status(_on_days(flights, todo), times_aggregate(_on_days(messages, todo))), store)
+    write_day_partitions(todo, merged)
+    messages.join(flights.select(*KEY).distinct(), KEY, "left_anti").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "unknown_flight_messages"))
+    return read_day_partitions(spark, store, FLIGHTS)
