@@ -1,45 +1,41 @@
-"""Exact within-group ranking that does not need a whole group in one task.
+"""Exact ranks within a group, without a whole group or a frequent value in one task.
 
-A plain `Window.partitionBy(day).orderBy(x)` sends every flight of a day to one task
-and sorts it there, so the parallelism of the ranking step is the number of days.
-`value_rank_stats` gives the same exact answer but works on distinct values:
+A plain `Window.partitionBy(day).orderBy(x)` sends every flight of a day to one task.
+`value_rank_stats` gives the same exact answer from distinct values:
 
 1. rows shrink to (group, value, count) with a partial aggregate, so heavy ties
    (a 0/1 flag, the same load factor on a thousand flights) collapse map-side;
-2. optional per-group cut points from `percentile_approx` route the distinct values of
-   one group into `splits` value ranges, so one group spreads over many tasks;
-3. cumulative counts run inside each range, and a small per-range table of totals
-   supplies the offsets of the ranges below.
+2. the distinct values are range-partitioned in (group, value) order, so a large group
+   covers several partitions and small groups share one;
+3. cumulative counts run inside each partition, and a small table of totals per group and
+   partition supplies the offsets of the partitions before.
 
-The cut points only decide where a value is processed; the counts are exact whatever
-they are. Rows with a null group key or a null value are left out of the statistics.
+`attach_rank_stats` brings the results back to the rows. Values that many rows share are
+looked up in a broadcast table; only the others are joined by value.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightscore.sources.storage import materialize
 
-# Rows per value range: a range is what one window task sorts.
-ROWS_PER_RANGE = 2_000_000
+# A value held by more than one in so many rows is frequent. There are fewer frequent values
+# than this number, whatever the size of the table, so they can be broadcast.
+FREQUENT_ONE_IN = 10_000
+STATS = ["n_below", "n_equal", "distinct_below", "n_values", "n_distinct"]
 
 
-def auto_splits(df: DataFrame) -> int:
-    """Value ranges per group: the session setting `flightscore.rank.splits` when given,
-    else one per ROWS_PER_RANGE rows of `df`. Call it on a materialized table (or a
-    projection of one), where counting reads little."""
-    named = df.sparkSession.conf.get("flightscore.rank.splits", None)
-    if named:
-        return int(named)
-    return max(1, min(4096, math.ceil(df.count() / ROWS_PER_RANGE)))
+def _all_present(columns: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(c).isNotNull() for c in columns])
 
 
-def value_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                     splits: int = 1, accuracy: int | None = None) -> DataFrame:
+def value_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """For each distinct non-null value of `value_col` within each group return
 
     - ``n_below``: rows of the group with a smaller value,
@@ -47,74 +43,58 @@ def value_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
     - ``distinct_below``: distinct smaller values,
     - ``n_values`` and ``n_distinct``: non-null rows and distinct values of the group.
 
-    Columns: the group columns, `value_col`, then those five.
+    Columns: the group columns, `value_col`, then those five. Rows with a null group key or a
+    null value are left out.
     """
     g = list(group_cols)
-    keep = F.col(value_col).isNotNull()
-    for c in g:
-        keep = keep & F.col(c).isNotNull()
-    vals = df.where(keep).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("n_equal"))
-
-    if splits > 1:
-        # Cut points only route values to ranges, so a coarse sketch is enough: its
-        # rank error of 1/accuracy is a small fraction of one range.
-        accuracy = accuracy or 50 * splits
-        cut_at = [i / splits for i in range(1, splits)]
-        cuts = vals.groupBy(*g).agg(
-            F.percentile_approx(value_col, cut_at, accuracy).alias("_cuts"))
-        vals = (vals.join(cuts, g)
-                .withColumn("_range", F.size(F.filter("_cuts", lambda c: c < F.col(value_col))))
-                .drop("_cuts"))
-    else:
-        vals = vals.withColumn("_range", F.lit(0))
-
-    in_range = Window.partitionBy(*g, "_range").orderBy(value_col)
-    vals = (vals
-            .withColumn("_cum", F.sum("n_equal").over(
-                in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("_pos", F.row_number().over(in_range)))
+    vals = df.where(_all_present([*g, value_col])).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("n_equal"))
+    # Written once: a value must keep its partition number in both uses below.
+    vals = materialize(vals.repartitionByRange(*g, value_col).withColumn("_part", F.spark_partition_id()))
 
-    ranges = vals.groupBy(*g, "_range").agg(
-        F.sum("n_equal").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
-    below = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    in_part = Window.partitionBy(*g, "_part").orderBy(value_col)
+    before = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
-    ranges = (ranges
-              .withColumn("_rows_below", F.coalesce(F.sum("_rows").over(below), F.lit(0)))
-              .withColumn("_vals_below", F.coalesce(F.sum("_vals").over(below), F.lit(0)))
-              .withColumn("n_values", F.sum("_rows").over(whole))
-              .withColumn("n_distinct", F.sum("_vals").over(whole)))
-
-    return (vals.join(ranges, [*g, "_range"])
-            .select(*g, value_col,
-                    (F.col("_rows_below") + F.col("_cum") - F.col("n_equal")).cast("long").alias("n_below"),
-                    F.col("n_equal").cast("long"),
-                    (F.col("_vals_below") + F.col("_pos") - 1).cast("long").alias("distinct_below"),
-                    F.col("n_values").cast("long"),
-                    F.col("n_distinct").cast("long")))
-
-
-def attach_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str, prefix: str,
-                      splits: int = 1, source: DataFrame | None = None) -> DataFrame:
-    """Left-join `value_rank_stats` back onto the rows of `df` by (group, value).
-
-    The statistics are computed over `source` (default `df`), which must hold the same
-    rows; passing the narrow table the values came from keeps a chain of such joins
-    from nesting one plan inside the next. Adds `{prefix}_below`, `{prefix}_equal`,
-    `{prefix}_dbelow` and `{prefix}_ndistinct`; all are null on rows whose value or
-    group is null.
+    parts = (vals.groupBy(*g, "_part").agg(F.sum("n_equal").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
+             .select(*g, "_part",
+                     F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+                     F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_vals_before"),
+                     F.sum("_rows").over(whole).alias("n_values"),
+                     F.sum("_vals").over(whole).alias("n_distinct")))
+    counted = vals.select(
+        "*", F.sum("n_equal").over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.row_number().over(in_part).alias("_pos"))
+    return (counted.join(parts, [*g, "_part"])
+            .withColumn("n_below", F.col("_rows_before") + F.col("_cum") - F.col("n_equal"))
+            .withColumn("distinct_below", F.col("_vals_before") + F.col("_pos") - 1)
+            .select(*g, value_col, *[F.col(c).cast("long") for c in STATS]))
+
+
+def attach_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str, row_id: str) -> DataFrame:
+    """Add the five columns of `value_rank_stats` to the rows of `df`.
+
+    They are null on rows whose value or group is null. `df` is read twice, so it should be
+    a stored table or a projection of one; `row_id` names a column that differs between rows.
     """
-    src = (df if source is None else source).select(*group_cols, value_col)
-    stats = value_rank_stats(src, group_cols, value_col, splits).select(
-        *group_cols, value_col,
-        F.col("n_below").alias(f"{prefix}_below"),
-        F.col("n_equal").alias(f"{prefix}_equal"),
-        F.col("distinct_below").alias(f"{prefix}_dbelow"),
-        F.col("n_distinct").alias(f"{prefix}_ndistinct"))
-    return df.join(stats, [*group_cols, value_col], "left")
+    keys = [*group_cols, value_col]
+    stats = value_rank_stats(df, group_cols, value_col)
+    total = stats.agg(F.sum("n_equal").alias("_total"))
+    frequent = (stats.crossJoin(F.broadcast(total))
+                .where(F.col("n_equal") * FREQUENT_ONE_IN > F.col("_total"))
+                .select(*keys, F.struct(*STATS).alias("_frequent")))
+    # Always 1. A literal would be folded out of the join condition, and with it the second key.
+    one = F.least("n_equal", F.lit(1))
+    rare = stats.select(*keys, one.alias("_deal"), F.struct(*STATS).alias("_rare"))
+
+    # Rows that need no second look-up are dealt out by their id and meet no partner there.
+    searched = F.col("_frequent").isNull() & _all_present(keys)
+    dealt = df.join(F.broadcast(frequent), keys, "left").withColumn(
+        "_deal", F.when(searched, F.lit(1).cast("long")).otherwise(2 + F.pmod(F.hash(row_id), F.lit(1_000_000))))
+    found = F.coalesce("_frequent", "_rare")
+    return dealt.join(rare, [*keys, "_deal"], "left").select(*df.columns, *[found[c].alias(c) for c in STATS])
 
 
 def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float],
-                    group_cols: Sequence[str] = (), splits: int | None = None) -> DataFrame:
+                    group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (position
     q x (n - 1) among the n non-null values, 0-based), per group or overall.
 
@@ -125,13 +105,12 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float],
     """
     g = list(group_cols)
     src = df.select(*g, value_col)
-    splits = auto_splits(src) if splits is None else splits
     if not g:
         src = src.withColumn("_all", F.lit(0))
         g_stats = ["_all"]
     else:
         g_stats = g
-    stats = value_rank_stats(src, g_stats, value_col, splits)
+    stats = value_rank_stats(src, g_stats, value_col)
 
     def holds(k):
         return (F.col("n_below") <= k) & (k < F.col("n_below") + F.col("n_equal"))

@@ -41,10 +41,10 @@ def destination_difficulty(scored: DataFrame, k: int = 10) -> DataFrame:
     return out.orderBy(F.desc("avg_difficulty_score"), F.asc("destination")).limit(k)
 
 
-def driver_prevalence(scored: DataFrame, splits: int | None = None) -> DataFrame:
+def driver_prevalence(scored: DataFrame) -> DataFrame:
     """Share of Difficult flights meeting each of eight operational conditions."""
-    p = exact_quantiles(scored.select("bags_per_pax"), "bags_per_pax", {"pb": 0.75}, splits=splits).crossJoin(
-        exact_quantiles(scored.select("ssr_intensity"), "ssr_intensity", {"ps": 0.75}, splits=splits))
+    p = exact_quantiles(scored.select("bags_per_pax"), "bags_per_pax", {"pb": 0.75}).crossJoin(
+        exact_quantiles(scored.select("ssr_intensity"), "ssr_intensity", {"ps": 0.75}))
     d = scored.where(_difficult()).crossJoin(F.broadcast(p))
     conditions = [
         ("Ground Time Issues", F.col("insufficient_ground_time") == 1),
@@ -183,11 +183,11 @@ def delay_trend_fit(scored: DataFrame) -> DataFrame:
              F.when(F.col("_k") >= 2, F.col("intercept")).alias("intercept"), "n_pairs")
 
 
-def delay_box_stats(scored: DataFrame, splits: int | None = None) -> DataFrame:
+def delay_box_stats(scored: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outliers of delay per class."""
     d = scored.where(F.col("delay_minutes").isNotNull()).select("difficulty_class", "delay_minutes")
     q = exact_quantiles(d, "delay_minutes", {"q1": 0.25, "median": 0.5, "q3": 0.75},
-                        group_cols=["difficulty_class"], splits=splits)
+                        group_cols=["difficulty_class"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo, hi = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
     x = F.col("delay_minutes")
@@ -256,10 +256,10 @@ def busiest_day(scored: DataFrame) -> DataFrame:
             .orderBy(F.desc("flight_count"), DAY).limit(1))
 
 
-def recommendations(scored: DataFrame, splits: int | None = None) -> DataFrame:
+def recommendations(scored: DataFrame) -> DataFrame:
     """Rule-based recommendations; the five general rules come from one aggregation,
     then one row per destination among the three hardest."""
-    p75 = exact_quantiles(scored.select("ssr_intensity"), "ssr_intensity", {"p": 0.75}, splits=splits)
+    p75 = exact_quantiles(scored.select("ssr_intensity"), "ssr_intensity", {"p": 0.75})
     df = scored.crossJoin(F.broadcast(p75))
     tight = F.col("insufficient_ground_time") == 1
     peak = F.col("is_peak_hour") == 1
@@ -348,12 +348,12 @@ def impact_sensitivity(scored: DataFrame, rates=(0.10, 0.15, 0.20, 0.25), cost_p
          * F.lit(float(cost_per_minute))).alias("annual_savings")).orderBy("improvement")
 
 
-def baseline_comparison(scored: DataFrame, q: float = 0.8, splits: int | None = None) -> DataFrame:
+def baseline_comparison(scored: DataFrame, q: float = 0.8) -> DataFrame:
     """Two one-feature rules against the Difficult label: above the feature's P80."""
     label = _difficult()
     parts = []
     for name in ["load_factor", "historical_delay"]:
-        th = exact_quantiles(scored.select(name), name, {"t": q}, splits=splits)
+        th = exact_quantiles(scored.select(name), name, {"t": q})
         pred = F.coalesce(F.col(name) > F.col("t"), F.lit(False))
         m = scored.crossJoin(F.broadcast(th)).agg(
             F.first("t").alias("threshold"), F.count(F.lit(1)).alias("n"),

@@ -10,17 +10,17 @@ the class cuts at 0.20 and 0.70.
 
 Scores are summed as exact integers over a common denominator per day, so two
 flights whose rank sums are equal always get the same score and the same daily rank.
-Every statistic comes from `value_rank_stats`, which splits a day over several tasks.
+Every statistic comes from `attach_rank_stats`, which spreads a day over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightscore.functions.features import DAY, FEATURES
-from flightscore.functions.ranking import attach_rank_stats, auto_splits, value_rank_stats
+from flightscore.functions.ranking import attach_rank_stats
 from flightscore.sources.storage import materialize
 
 DEC = T.DecimalType(38, 0)
@@ -30,11 +30,6 @@ BATCH_NULLABLE = ("ground_time_pressure", "load_factor")
 RESULT_COLUMNS = ["difficulty_score", "daily_rank", "daily_percentile", "difficulty_class"]
 
 
-def default_splits(df: DataFrame) -> int:
-    """Value ranges per (day, feature); see `auto_splits`."""
-    return auto_splits(df)
-
-
 def _dec(c: Column) -> Column:
     return c.cast(DEC)
 
@@ -54,76 +49,43 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def _feature_stats_by_row(table: DataFrame, features: list[str], splits: int) -> DataFrame:
-    """Per row id and day: `_r{i}_below`, `_r{i}_equal` for every feature, `_c{i}` (the
-    day's non-null count of feature i) and `_n` (the day's rows).
+def _with_feature_stats(table: DataFrame, features: list[str], standing: Column) -> DataFrame:
+    """Add for every feature `_r{i}`, its `standing` computed from the rank statistics of the
+    value, and `_c{i}`, the day's non-null count; also `_n`, the day's rows.
 
-    All twelve features go through one pipeline in long form (day, feature, value), so
-    the statistics cost one set of shuffles however many features there are; the long
-    rows then pivot back to one row per id.
+    All features go through one pipeline in long form (day, feature, value), so the
+    statistics cost one set of shuffles however many features there are; the long rows
+    then pivot back to one row per id.
     """
     entries = F.array(*[F.struct(F.lit(i).alias("_f"), F.col(c).cast("double").alias("_v"))
                         for i, c in enumerate(features)])
     long = table.where(F.col(DAY).isNotNull()).select(ROW_ID, DAY, F.inline(entries))
-    stats = value_rank_stats(long.select(DAY, "_f", "_v"), [DAY, "_f"], "_v", splits)
-    counts = stats.groupBy(DAY, "_f").agg(F.first("n_values").alias("_nv"))
-    day_rows = table.where(F.col(DAY).isNotNull()).groupBy(DAY).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = long.join(stats.select(DAY, "_f", "_v", "n_below", "n_equal"), [DAY, "_f", "_v"], "left")
-    per_row = ranked.groupBy(ROW_ID, DAY).agg(
-        *[F.max(F.when(F.col("_f") == i, F.col("n_below"))).alias(f"_r{i}_below") for i in range(len(features))],
-        *[F.max(F.when(F.col("_f") == i, F.col("n_equal"))).alias(f"_r{i}_equal") for i in range(len(features))])
-    wide_counts = counts.groupBy(DAY).agg(
-        *[F.coalesce(F.max(F.when(F.col("_f") == i, F.col("_nv"))), F.lit(0)).alias(f"_c{i}")
-          for i in range(len(features))])
-    return per_row.join(day_rows, DAY).join(wide_counts, DAY, "left").fillna(
-        {f"_c{i}": 0 for i in range(len(features))})
-
-
-def _window_feature_stats(table: DataFrame, features: list[str]) -> DataFrame:
-    """The same per-row statistics as `_feature_stats_by_row`, from day windows over
-    the rows themselves: one exchange on the day, then one sort per feature. Used when
-    a day fits comfortably in one task."""
-    day = Window.partitionBy(DAY)
-    cols = []
-    for i, f in enumerate(features):
-        w = day.orderBy(F.col(f).asc_nulls_last())
-        present = F.col(f).isNotNull() & F.col(DAY).isNotNull()
-        cols += [F.when(present, F.rank().over(w) - 1).alias(f"_r{i}_below"),
-                 F.when(present, F.count(F.lit(1)).over(w.rangeBetween(0, 0))).alias(f"_r{i}_equal"),
-                 F.count(f).over(day).alias(f"_c{i}")]
-    return table.select("*", *cols, F.count(F.lit(1)).over(day).alias("_n"))
+    ranked = attach_rank_stats(long, [DAY, "_f"], "_v", ROW_ID)
+    per_row = ranked.select(ROW_ID, "_f", standing.alias("_s")).groupBy(ROW_ID).agg(
+        *[F.max(F.when(F.col("_f") == i, F.col("_s"))).alias(f"_r{i}") for i in range(len(features))])
+    # One row per calendar day: a century has 36,525.
+    days = table.where(F.col(DAY).isNotNull()).groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count(f).alias(f"_c{i}") for i, f in enumerate(features)])
+    # Stored here, the narrow look-ups are planned apart from the wide table.
+    return table.join(materialize(per_row), ROW_ID, "left").join(F.broadcast(days), DAY, "left")
 
 
-def _with_feature_stats(table: DataFrame, features: list[str], splits: int) -> DataFrame:
-    if splits == 1:
-        return _window_feature_stats(table, features)
-    stats = _feature_stats_by_row(table, features, splits).drop(DAY)
-    return table.join(stats, ROW_ID, "left")
-
-
-def _score_standing(df: DataFrame, splits: int) -> DataFrame:
+def _score_standing(df: DataFrame) -> DataFrame:
     """Add `_higher` (rows of the day with a larger `_z`), `_equal` and `_dhigher`
     (distinct larger values) for rows with a day."""
-    has_day = F.col(DAY).isNotNull()
-    if splits == 1:
-        w = Window.partitionBy(DAY).orderBy(F.col("_z").desc())
-        return df.select("*", F.when(has_day, F.rank().over(w) - 1).alias("_higher"),
-                         F.when(has_day, F.count(F.lit(1)).over(w.rangeBetween(0, 0))).alias("_equal"),
-                         F.when(has_day, F.dense_rank().over(w) - 1).alias("_dhigher"))
-    df = attach_rank_stats(materialize(df), [DAY], "_z", "_s", splits)
-    return df.select("*", (F.col("_n") - F.col("_s_below") - F.col("_s_equal")).alias("_higher"),
-                     F.col("_s_equal").alias("_equal"),
-                     (F.col("_s_ndistinct") - F.col("_s_dbelow") - 1).alias("_dhigher"))
+    ranked = attach_rank_stats(materialize(df), [DAY], "_z", ROW_ID)
+    return ranked.select(*df.columns, (F.col("n_values") - F.col("n_below") - F.col("n_equal")).alias("_higher"),
+                         F.col("n_equal").alias("_equal"),
+                         (F.col("n_distinct") - F.col("distinct_below") - 1).alias("_dhigher"))
 
 
 def rank_batch(table: DataFrame, features: list[str] = FEATURES,
-               nullable: tuple[str, ...] = BATCH_NULLABLE, splits: int | None = None) -> DataFrame:
+               nullable: tuple[str, ...] = BATCH_NULLABLE) -> DataFrame:
     """Add `<feature>_rank` for every feature and the five batch results.
 
     `table` must carry a row id (`with_row_id`) fixed by materializing it.
     """
-    splits = default_splits(table) if splits is None else splits
-    df = _with_feature_stats(table, features, splits)
+    df = _with_feature_stats(table, features, F.col("n_below") * 2 + F.col("n_equal") + 1)
 
     n = _dec(F.greatest(F.coalesce(F.col("_n"), F.lit(1)), F.lit(1)))
     nn = {f: _dec(F.greatest(F.coalesce(F.col(f"_c{features.index(f)}"), F.lit(1)), F.lit(1))) for f in nullable}
@@ -134,9 +96,8 @@ def rank_batch(table: DataFrame, features: list[str] = FEATURES,
     scaled = []
     ranks = []
     for i, f in enumerate(features):
-        below, equal = F.col(f"_r{i}_below"), F.col(f"_r{i}_equal")
-        m = _dec(below * 2 + equal + 1)
-        present = below.isNotNull()
+        m = _dec(F.col(f"_r{i}"))
+        present = m.isNotNull()
         if f in nullable:
             others = n
             for g in nullable:
@@ -153,10 +114,11 @@ def rank_batch(table: DataFrame, features: list[str] = FEATURES,
     df = df.select("*", *ranks, F.array(*scaled).alias("_scaled"),
                    (n * prod_all * F.lit(24).cast(DEC)).cast("double").alias("_den"))
     names = F.array(*[F.lit(f) for f in features])
-    df = df.select("*", F.aggregate("_scaled", F.lit(0).cast(DEC), lambda acc, x: acc + x).alias("_z"),
+    df = df.select(*table.columns, *[f"{f}_rank" for f in features], "_n", "_den",
+                   F.aggregate("_scaled", F.lit(0).cast(DEC), lambda acc, x: acc + x).alias("_z"),
                    F.element_at(names, F.array_position("_scaled", F.array_max("_scaled")).cast("int"))
                    .alias("_driver"))
-    df = _score_standing(df, splits)
+    df = _score_standing(df)
     has_day = F.col(DAY).isNotNull()
     pct = (F.col("_higher").cast("double") + (F.col("_equal") + 1).cast("double") / 2.0) / F.col("_n").cast("double")
     out = df.select(
@@ -169,24 +131,22 @@ def rank_batch(table: DataFrame, features: list[str] = FEATURES,
     return out.withColumn("difficulty_class", difficulty_class(F.col("daily_percentile")))
 
 
-def rank_daily(table: DataFrame, features: list[str] = FEATURES,
-               splits: int | None = None) -> DataFrame:
+def rank_daily(table: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Add the `daily` results: percent-rank score, rank with gaps, percentile, class, and the
     feature that ranks highest (the first of equals).
 
     Rows with a null day are dropped: the daily profile always scores a named day.
     `table` must carry a row id (`with_row_id`) fixed by materializing it.
     """
-    splits = default_splits(table) if splits is None else splits
-    df = _with_feature_stats(table.where(F.col(DAY).isNotNull()), features, splits)
-    terms = [F.coalesce(F.col(f"_r{i}_below"), F.col(f"_c{i}")) for i in range(len(features))]
+    df = _with_feature_stats(table.where(F.col(DAY).isNotNull()), features, F.col("n_below"))
+    terms = [F.coalesce(F.col(f"_r{i}"), F.col(f"_c{i}")) for i in range(len(features))]
     z = terms[0]
     for t in terms[1:]:
         z = z + t
     names = F.array(*[F.lit(f) for f in features])
     standing = F.array(*[t.cast("long") for t in terms])
     driver = F.element_at(names, F.array_position(standing, F.array_max(standing)).cast("int"))
-    df = _score_standing(df.select("*", z.cast("long").alias("_z"), driver.alias("_driver")), splits)
+    df = _score_standing(df.select(*table.columns, "_n", z.cast("long").alias("_z"), driver.alias("_driver")))
     n = F.col("_n")
     out = df.select(
         *table.columns,

@@ -14,7 +14,6 @@ from flightscore.functions import features as fx
 from flightscore.functions.features import DEST, KEY
 from flightscore.operators import features as feat
 from flightscore.operators import insights, models, profiles, quality, reports, scoring, totals
-from flightscore.functions.ranking import auto_splits
 from flightscore.sources.storage import materialize
 from flightscore.sources.tables import Inputs, input_row_counts, load_inputs, read_table
 
@@ -135,16 +134,15 @@ def high_stress_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring
 
 
-def _rankable(table: DataFrame, splits: int) -> DataFrame:
-    """Day windows rank the table as it is; value ranges need a row id fixed in storage."""
-    return table if splits == 1 else materialize(scoring.with_row_id(table))
+def _rankable(table: DataFrame) -> DataFrame:
+    """The table with a row id fixed in storage, as ranking needs it."""
+    return materialize(scoring.with_row_id(table))
 
 
 def scored_table(inputs: Inputs) -> DataFrame:
     """Full batch scoring: every column of the feature table, the 12 ranks and the results."""
-    splits = auto_splits(inputs.flights)
-    table = _rankable(feat.batch_feature_table(inputs), splits)
-    scored = scoring.rank_batch(table, splits=splits).withColumn("data_completeness", scoring.data_completeness(table))
+    table = _rankable(feat.batch_feature_table(inputs))
+    scored = scoring.rank_batch(table).withColumn("data_completeness", scoring.data_completeness(table))
     return scored.drop(scoring.ROW_ID)
 
 
@@ -169,9 +167,8 @@ def data_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily-profile scores of every day, each day with its own lookback and ranking."""
     inputs = _inputs(spark, tables_dir)
-    splits = auto_splits(inputs.flights)
-    table = _rankable(feat.daily_features_all_days(inputs), splits)
-    return scoring.rank_daily(table, splits=splits).select(*feat.DAILY_FEATURE_COLUMNS, *scoring.RESULT_COLUMNS)
+    table = _rankable(feat.daily_features_all_days(inputs))
+    return scoring.rank_daily(table).select(*feat.DAILY_FEATURE_COLUMNS, *scoring.RESULT_COLUMNS)
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,9 +182,8 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_scores_from(spark: SparkSession, tables_dir: str, first_day=None, last_day=None) -> DataFrame:
     """Daily-profile scores for the days in [first_day, last_day] (either end open)."""
     inputs = _inputs(spark, tables_dir)
-    splits = auto_splits(inputs.flights)
-    table = _rankable(feat.daily_features_all_days(inputs, first_day, last_day), splits)
-    return scoring.rank_daily(table, splits=splits).select(*feat.DAILY_FEATURE_COLUMNS, *scoring.RESULT_COLUMNS)
+    table = _rankable(feat.daily_features_all_days(inputs, first_day, last_day))
+    return scoring.rank_daily(table).select(*feat.DAILY_FEATURE_COLUMNS, *scoring.RESULT_COLUMNS)
 
 
 def _as_of_plus(as_of: str, days: int) -> str:

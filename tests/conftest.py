@@ -39,6 +39,14 @@ def spark():
     yield session
 
 
+@pytest.fixture(params=["merged", "spread"])
+def partitions(request, spark):
+    """Run a test with small partitions merged, then with every shuffle spread over all of them."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param == "merged")
+    yield request.param
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -1,4 +1,4 @@
-"""Batch and daily scoring against independent SQL statements, on both ranking paths."""
+"""Batch and daily scoring against independent SQL statements, however a day is spread over partitions."""
 
 from __future__ import annotations
 
@@ -12,17 +12,6 @@ from flightscore.sources.tables import load_inputs
 from flightscore.operators import features as feat
 
 
-@pytest.fixture(params=["window", "ranges"])
-def ranking_path(request, spark):
-    """Run a test with plain day windows, then with days split into value ranges."""
-    if request.param == "ranges":
-        spark.conf.set("flightscore.rank.splits", "3")
-    else:
-        spark.conf.set("flightscore.rank.splits", "1")
-    yield request.param
-    spark.conf.unset("flightscore.rank.splits")
-
-
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_batch_features_match_sql(spark, which, request):
     d = request.getfixturevalue(which)
@@ -30,7 +19,7 @@ def test_batch_features_match_sql(spark, which, request):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_batch_scores_match_sql(spark, which, request, ranking_path):
+def test_batch_scores_match_sql(spark, which, request, partitions):
     d = request.getfixturevalue(which)
     check_against_sql(spark, jobs.batch_scores(spark, d), d, BATCH_SCORES_SQL)
 
@@ -43,7 +32,7 @@ def test_daily_features_match_sql(spark, which, request):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_daily_scores_match_sql(spark, which, request, ranking_path):
+def test_daily_scores_match_sql(spark, which, request, partitions):
     d = request.getfixturevalue(which)
     check_against_sql(spark, jobs.daily_scores(spark, d), d, DAILY_SCORES_SQL)
 
