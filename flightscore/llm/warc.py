@@ -16,6 +16,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -128,7 +129,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     Segments of a record may lie in different files and in any order. `complete` is false,
     and the payload null, if a segment is missing, the total length differs, the framing is
-    broken or the digest does not match. Revisits have no payload of their own.
+    broken or the digest does not match. Revisits have no payload of their own. Blocks are
+    deflated on their way to the other segments of their record.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +140,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         row = (f.get("warc-segment-origin-id", f["warc-record-id"]), int(f.get("warc-segment-number", 1)),
                                int(f.get("warc-segment-total-length", 0 if "warc-segment-number" in f else len(block))),
                                f["warc-type"], int(f["x-page-id"]) if f.get("x-page-id") else None,
-                               f.get("warc-target-uri"), f.get("warc-payload-digest", "").removeprefix("sha1:") or None, block)
+                               f.get("warc-target-uri"), f.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+                               zlib.compress(block, 1))
                         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, (
                             pa.string(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()))],
                             [c.split()[0] for c in SEGMENTS.split(", ")])
@@ -147,7 +150,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def join(blocks: pa.Array, numbers: pa.Array, total: pa.Array, kind: pa.Array, digest: pa.Array) -> pa.Array:
         out = []
         for parts, order, length, k, stated in zip(blocks, numbers, total, kind, digest):
-            message, payload = b"".join(parts.as_py()), None
+            message, payload = b"".join(map(zlib.decompress, parts.as_py())), None
             complete = order.as_py() == [*range(1, len(order) + 1)] and len(message) == length.as_py()
             if complete and k.as_py() == "response":
                 try:
