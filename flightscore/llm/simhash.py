@@ -69,7 +69,8 @@ def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             at = reached.pop()
-            near = np.bitwise_count(rest ^ at) <= radius
+            # Of a signed number, bitwise_count would count the bits of its absolute value.
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= radius
             if near.any():
                 reached.extend(rest[near])
                 links += [(int(at), int(x)) for x in rest[near]]

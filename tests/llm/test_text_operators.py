@@ -118,16 +118,17 @@ def test_some_mask_misses_any_three_bits(deal, bits):
 def test_near_links_of_large_groups_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(simhash, "GROUP", 8)  # so that groups are dealt again
     rng = random.Random(5)
-    prints = {rng.getrandbits(62) for _ in range(20)}
+    prints = {rng.getrandbits(64) for _ in range(20)}
     for base in [*prints]:
-        prints |= {base ^ (1 << rng.randrange(62)) ^ (1 << rng.randrange(62)) for _ in range(20)}
-    prints = sorted(prints)
+        prints |= {base ^ (1 << rng.randrange(64)) ^ (1 << rng.randrange(64)) for _ in range(20)}
+        prints.add(base ^ (1 << 63) ^ 1)
+    prints = sorted(p - (p >> 63 << 64) for p in prints)  # stored as signed numbers
     links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fp long"))
     got = {r["node"]: r["root"] for r in components.components(links).collect()}
     root = {p: p for p in prints}
     for a in prints:
         for b in prints:
-            if a < b and (a ^ b).bit_count() <= 3 and root[a] != root[b]:
+            if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 3 and root[a] != root[b]:
                 low, high = sorted((root[a], root[b]))
                 root = {k: low if v == high else v for k, v in root.items()}
     assert {p: got.get(p, p) for p in prints} == root
