@@ -2,8 +2,8 @@
 
 A shard consists of blocks of documents. The sizes of the old shards and the capacities of
 the new ones make a transport problem, whose minimum-cost flow says how many bytes go from
-where to where. Blocks are then chosen to fill these transfers, and only shards that gain or
-lose a block are written again.
+where to where. Blocks, and parts of the last ones, are then chosen to fill these transfers,
+and only shards that gain or lose documents are written again.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Blocks of a shard. With the number of shards it bounds the plan, whatever the data size.
 BLOCKS = 1024
+#: Parts of a block that is split.
+PARTS = 64
 
 
 class Block(NamedTuple):
@@ -62,28 +64,44 @@ def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]])
     return flow
 
 
-def plan_blocks(blocks: list[Block], shards: int) -> dict[tuple[int, int], int]:
-    """The new shard of each (old shard, block).
+def fair_sizes(sizes: list[int], total: int) -> list[int]:
+    """How many bytes each of the new shards should hold, given its present size.
 
-    Every transfer takes the largest blocks that still fit it; the rest of a shard stays.
+    Shards within a 1/BLOCKS of the fair share stay as they are, unless that would put the
+    others further from it; so a balanced table is not written again for a few bytes.
     """
+    shards = len(sizes)
+    near = lambda size: abs(size * shards - total) * BLOCKS <= total
+    keep = [near(size) for size in sizes]
+    rest, others = total - sum(size for size, k in zip(sizes, keep) if k), keep.count(False)
+    if rest and not (others and near(rest / others)):
+        keep, rest, others = [False] * shards, total, shards
+    share, extra = divmod(rest, others) if others else (0, 0)
+    order = [j for j in range(shards) if not keep[j]]
+    return [size if k else share + (order.index(j) < extra) for j, (size, k) in enumerate(zip(sizes, keep))]
+
+
+def transfers(blocks: list[Block], shards: int) -> dict[int, dict[int, int]]:
+    """The bytes that each old shard should send to each new one, itself included."""
     olds = sorted({b.shard for b in blocks} | set(range(shards)))
     supply = [sum(b.size for b in blocks if b.shard == s) for s in olds]
-    share, extra = divmod(sum(supply), shards)
-    capacity = [share + (j < extra) for j in range(shards)]
-    flow = cheapest_flow(supply, capacity, [[int(s != j) for j in range(shards)] for s in olds])
+    flow = cheapest_flow(supply, fair_sizes(supply[:shards], sum(supply)), [[int(s != j) for j in range(shards)] for s in olds])
+    return {s: {j: x for j, x in enumerate(sends) if x} for s, sends in zip(olds, flow)}
+
+
+def fill(blocks: list[Block], wanted: dict[int, dict[int, int]], whole: bool) -> dict[Block, int]:
+    """Deal blocks, the largest first, to the new shard where most is still wanted.
+
+    `wanted` is lowered by what was dealt. With `whole`, blocks larger than all that is wanted
+    are left out; there are fewer of them than transfers.
+    """
     goes = {}
-    for s, sends in zip(olds, flow):
-        own = sorted((b for b in blocks if b.shard == s), key=lambda b: (-b.size, b.block))
-        wanted = {j: x for j, x in enumerate(sends) if x and j != s}
-        for b in own:
-            fits = [j for j, x in wanted.items() if x >= b.size]
-            to = max(fits, key=lambda j: (wanted[j], -j)) if fits else None
-            if to is None and s >= shards:  # a shard that is given up keeps nothing
-                to = max(wanted, key=lambda j: (wanted[j], -j))
-            goes[s, b.block] = s if to is None else to
-            if to is not None:
-                wanted[to] -= b.size
+    for b in sorted(blocks, key=lambda b: (-b.size, b)):
+        room = wanted[b.shard]
+        to = max(room, key=lambda j: (room[j], j == b.shard, -j))
+        if room[to] >= b.size or not whole:
+            goes[b] = to
+            room[to] -= b.size
     return goes
 
 
@@ -94,22 +112,42 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = 16) -> tuple[DataF
     columns with `size`, `shard` and `slot` (gapless from 0 within the shard), and the shards
     that changed. `old_shard` gives each row's present shard, from 0; null counts as 0. Columns
     of `docs` that are named like the new ones are replaced.
+
+    Blocks that no transfer has room for are split into PARTS, which fill what is left of the
+    transfers. So the balance does not depend on how many shards there were.
     """
     kept = [c for c in docs.columns if c not in ("size", "shard", "slot")]
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS * PARTS)).cast("int")
     placed = (docs.withColumn("_old", F.coalesce(old_shard, F.lit(0)).cast("int")).select(*kept, "_old")
               .withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
-              .withColumn("_block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int")))
+              .withColumn("_part", part).withColumn("_block", F.expr(f"cast(_part div {PARTS} as int)")))
     found = placed.groupBy("_old", "_block").agg(F.count("*"), F.sum("size")).collect()  # at most BLOCKS a shard
-    blocks = sorted(Block(*row) for row in found)
-    goes, start, plan = plan_blocks(blocks, shards), [0] * shards, []
-    for b in blocks:
-        to = goes[b.shard, b.block]
-        plan.append((b.shard, b.block, to, start[to]))
-        start[to] += b.rows
-    changed = {x for (old, _), new in goes.items() if old != new for x in (old, new) if x < shards}
-    targets = docs.sparkSession.createDataFrame(plan, "_from int, _part int, shard int, _start long")
-    rank = F.expr("row_number() over (partition by shard, _old, _block order by doc_id, text)")
-    return (placed.join(F.broadcast(targets), (F.col("_old") == F.col("_from")) & (F.col("_block") == F.col("_part")))
+    blocks = [Block(*row) for row in found]
+    wanted = transfers(blocks, shards)
+    goes = fill(blocks, wanted, whole=True)
+    plan = {(b.shard, b.block): [(b, to)] for b, to in goes.items()}
+    if split := [(b.shard, b.block) for b in blocks if b not in goes]:
+        chosen = docs.sparkSession.createDataFrame(split, "_from int, _in int")
+        parts = (placed.join(F.broadcast(chosen), (F.col("_old") == F.col("_from")) & (F.col("_block") == F.col("_in")), "left_semi")
+                 .groupBy("_old", "_part").agg(F.count("*"), F.sum("size")).collect())  # at most PARTS a block
+        for b, to in fill([Block(*row) for row in parts], wanted, whole=False).items():
+            plan.setdefault((b.shard, b.block // PARTS), [None] * PARTS)[b.block % PARTS] = (b, to)
+    start, rows, changed = [0] * shards, [], set()
+    for (old, block), dealt in sorted(plan.items(), key=lambda x: x[0]):
+        places = []
+        for unit in dealt:
+            if unit is not None:
+                b, to = unit
+                unit = (to, start[to])
+                start[to] += b.rows
+                changed |= {x for x in (old, to) if old != to and x < shards}
+            places.append(unit)
+        rows.append((old, block, places))
+    targets = docs.sparkSession.createDataFrame(rows, "_from int, _in int, _places array<struct<shard:int,start:long>>")
+    rank = F.expr("row_number() over (partition by shard, _start order by doc_id, text)")
+    return (placed.join(F.broadcast(targets), (F.col("_old") == F.col("_from")) & (F.col("_block") == F.col("_in")))
+            .withColumn("_place", F.expr(f"_places[if(size(_places) = 1, 0, _part % {PARTS})]"))
+            .withColumn("shard", F.col("_place.shard")).withColumn("_start", F.col("_place.start"))
             .withColumn("slot", F.col("_start") + rank - 1)
             .select(*kept, "size", "shard", "slot"), changed)
 

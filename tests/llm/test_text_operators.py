@@ -109,6 +109,17 @@ def test_resharding_keeps_balanced_shards(spark, docs, tmp_path):
     assert resharding.reshard(docs.limit(0), F.lit(0))[0].count() == 0
 
 
+def test_shards_from_one_file_are_balanced(spark, tmp_path):
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    placed, changed = resharding.reshard(docs, F.lit(0))
+    stored = resharding.rewrite(placed, changed, str(tmp_path / "shards")).cache()
+    found = stored.groupBy("shard").agg(F.count("*"), F.min("slot"), F.max("slot"), F.count_distinct("slot")).collect()
+    assert len(found) == 16 and all(abs(n - 6250) < 20 and (low, high, slots) == (0, n - 1, n) for _, n, low, high, slots in found)
+    assert not resharding.reshard(stored, F.col("shard"))[1]
+    fewer = resharding.reshard(stored, F.col("shard"), shards=12)[0].groupBy("shard").count().collect()
+    assert len(fewer) == 12 and all(abs(n - 100_000 / 12) < 20 for _, n in fewer)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.integers(0, 3), st.lists(st.integers(0, 63), max_size=3))
 def test_some_mask_misses_any_three_bits(deal, bits):
