@@ -26,11 +26,19 @@ class Rule(NamedTuple):
     least: int
 
 
+#: From the header of a private key to its END line. Without one, the key ends with its last
+#: line of base64; line ends may be written as escapes, and lines may be quoted or indented.
+PRIVATE_KEY = (
+    r"""-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]*PRIVATE KEY-----"""
+    r"""|(?:(?:[\s"'>#,|]|\\+[nrt])++(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+"""
+    r"""|[A-Za-z0-9+/]{16,}+=*+|[A-Za-z0-9+/]*+=++|[A-Za-z0-9+/]++(?=[\x20\t"',]*+(?:[\r\n\\]|\z))))*+)"""
+)
+
 RULES = [
     Rule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", 1, r"[0-9a-f]{16,}", 0, 16),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", 2, PRIVATE_KEY, 0, 1),
 ]
 
 HITS = "array<struct<kind:string,version:int,nth:int,gap:int,chars:int,kept:boolean>>"

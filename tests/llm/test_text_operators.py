@@ -169,6 +169,23 @@ def test_ledger_scans_only_what_is_new(spark):
     assert {tuple(r["rules"]) for r in again.collect()} == {("hex/2",)}
 
 
+def test_nothing_of_a_private_key_stays(spark):
+    # Made-up keys.
+    rng = random.Random(7)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh01234567+/", k=64)) for _ in range(400)] + ["Qx7/aB+9cD=="]
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    info = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00AA11BB", ""]
+    keys = {"whole": "\n".join([head, *lines, end]), "cut": "\n".join([head, *lines]), "windows": "\r\n".join([head, *lines, end]),
+            "escaped": "\\n".join([head, *lines, end]), "escaped cut": "\\n".join([head, *lines]), "spaces": " ".join([head, *lines, end]),
+            "indented": "\n    ".join([head, *lines, end]), "quoted cut": "\n> ".join([head, *lines]), "locked": "\n".join([head, *info, *lines, end]),
+            "locked cut": "\n".join([head, *info, *lines]), "short cut": "\n".join([head, lines[0], "Qx7"]), "header": head}
+    df = spark.createDataFrame([(k, f"one {key}\nand, then, more") for k, key in keys.items()] + [("two", f"one {keys['cut']}\nand, then, {keys['whole']} more")],
+                               "path string, text string")
+    found = secret_scan.by_path(df, secret_scan.findings(secret_scan.scan(df)))
+    clean = {r[0]: r[1] for r in found.select("path", secret_scan.redacted(F.col("text"), F.col("secrets"))).collect()}
+    assert clean == dict.fromkeys(keys, "one [secret]\nand, then, more") | {"two": "one [secret]\nand, then, [secret] more"}
+
+
 def test_messages_fold_from_an_unordered_log(spark):
     # Made-up chat turns.
     log = [(1, 2, 0, "open", "assistant", None), (1, 2, 3, "delta", None, "b \\ <|end|>"), (1, 2, 1, "delta", None, "draft"),
