@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightscore.functions.features import ACTUAL_DEP, DAY
-from flightscore.operators.totals import ROUTE, ssr_totals
+from flightscore.functions.features import ACTUAL_DEP, DAY, DEST, KEY
+from flightscore.operators.totals import ROUTE, airport_flags, ssr_totals
 from flightscore.sources.exports import read_day_partitions, write_day_partitions
 from flightscore.sources.storage import materialize
 from flightscore.sources.tables import Inputs
 
 VERSION = f"{DAY} date, version long"
+#: What the features take from bookings and bags.
+BOOKING = [*KEY, "total_pax", "lap_child_count", "basic_economy_ind", "is_child", "is_stroller_user"]
+BAG = [*KEY, "bag_tag_unique_number", "bag_type"]
 
 
 def content_sum(*columns: str):
@@ -28,15 +31,17 @@ def content_sum(*columns: str):
 def day_versions(inputs: Inputs, lookback: int = 0) -> DataFrame:
     """One version per non-null day of the flights.
 
-    It covers the day's flights with their requests, the number of its bookings and bags, and
-    the departures of the `lookback` days before.
+    It covers the day's flights with their requests and destinations' countries, the content of
+    its bookings and bags, and the departures of the `lookback` days before.
     """
-    flights = inputs.flights.where(F.col(DAY).isNotNull()).join(ssr_totals(inputs.pnr_remarks), "flight_number", "left")
+    countries = airport_flags(inputs.airports).withColumnRenamed("airport_iata_code", DEST)
+    flights = (inputs.flights.where(F.col(DAY).isNotNull()).join(ssr_totals(inputs.pnr_remarks), "flight_number", "left")
+               .join(countries, DEST, "left"))
     days = flights.groupBy(DAY).agg(
         content_sum(*sorted(flights.columns)).alias("_own"),
         content_sum(*ROUTE, "scheduled_departure_datetime_local", ACTUAL_DEP).alias("_departures"))
-    for name, rows in [("_bookings", inputs.pnr_flights), ("_bags", inputs.bags)]:
-        days = days.join(rows.groupBy(DAY).agg(F.count(F.lit(1)).alias(name)), DAY, "left")
+    for name, rows, columns in [("_bookings", inputs.pnr_flights, BOOKING), ("_bags", inputs.bags, BAG)]:
+        days = days.join(rows.groupBy(DAY).agg(content_sum(*columns).alias(name)), DAY, "left")
     # One row per calendar day, so a single task is enough for the window.
     before = Window.orderBy(F.unix_date(DAY)).rangeBetween(-lookback, -1)
     past = F.sum("_departures").over(before) if lookback else F.lit(0)

@@ -51,6 +51,18 @@ def test_earlier_days_refresh_the_scores_of_later_ones(spark, small):
     assert rows(full) == rows(jobs.daily_scores(spark, small).select(*full.columns))
 
 
+def test_corrected_rows_refresh_their_days(spark, small):
+    """Corrections leave the number of rows as it was."""
+    out = folder()
+    runs.incremental_daily_scoring(spark, small, out)
+    for change in [{"pnr_flights": lambda df: df.withColumn("total_pax", F.col("total_pax") + F.col("flight_number") % 3)},
+                   {"bags": lambda df: df.withColumn("bag_type", F.when(F.col("flight_number") % 2 == 0, "Transfer").otherwise("Origin"))},
+                   {"airports": lambda df: df.withColumn("iso_country_code", F.lit("US"))}]:
+        corrected = copy_tables(spark, small, **change)
+        again = runs.incremental_daily_scoring(spark, corrected, out)
+        assert rows(again) == rows(jobs.daily_scores(spark, corrected).select(*again.columns))
+
+
 def test_mornings_on_a_growing_table_equal_a_fresh_run(spark, small):
     """Each morning, flights are known up to the next day, and only earlier days have departed."""
     def at(day):
