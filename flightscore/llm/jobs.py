@@ -44,8 +44,10 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token pieces in training sequences of at most 2048 tokens."""
-    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+    """All documents as token pieces in training sequences of at most 2048 tokens, with a
+    checksum of each piece's ids."""
+    packed = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode())
+    return packed.select("doc_id", "piece", "start", "length", packing.checksum(F.col("ids")).alias("ids_crc32"), "sequence_id", "offset")
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The plan is made from the histogram of piece lengths, which has at most `capacity`
 entries whatever the size of the corpus: best-fit decreasing over counts fills many
 equal sequences in one step. Pieces then take the planned slots by joining on their
-rank within their length.
+rank within their length. Only light columns are ranked; token ids join their slots last.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from flightscore.sources.storage import materialize
 
 #: How the tokenizer splits text, with single alternatives joined.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s"""
-PIECE = "struct<piece:int,start:bigint,length:int,ids_crc32:bigint>"
+PIECE = "struct<piece:int,start:bigint,length:int,ids:array<int>>"
 #: Ranks covered by one join key; plan rows are cut at its multiples.
 RANKS_PER_KEY = 4096
 
@@ -49,7 +49,7 @@ def _encoding(tokenizer_json: str) -> tiktoken.Encoding:
 
 
 def token_pieces(text: Column, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> Column:
-    """The pieces of each text as an array of (piece, start, length, ids_crc32).
+    """The pieces of each text as an array of (piece, start, length, ids).
 
     A document is its token ids and then `end_id`. Only documents longer than
     `capacity` are cut: every piece is full but the first, which takes the remainder.
@@ -63,17 +63,26 @@ def token_pieces(text: Column, tokenizer_json: str, capacity: int = 2048, end_id
         encoding = _encoding(shipped.value)
         out = []
         for t in texts:
-            ids = np.array([*encoding.encode_ordinary(t.as_py() or ""), end_id], "<u4")
+            ids = np.array([*encoding.encode_ordinary(t.as_py() or ""), end_id], np.int32)
             ends = [*range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             starts = [0, *ends[:-1]]
-            out.append([{"piece": k, "start": a, "length": b - a, "ids_crc32": crc32(ids[a:b].tobytes())}
+            out.append([{"piece": k, "start": a, "length": b - a, "ids": ids[a:b]}
                         for k, (a, b) in enumerate(zip(starts, ends))])
         return pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()),
-                                                 ("length", pa.int32()), ("ids_crc32", pa.int64())])))
+                                                 ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))
 
     return cut(text)
 
 
+def checksum(ids: Column) -> Column:
+    """The CRC-32 of token ids, each taken as four bytes with the lowest first."""
+    @arrow_udf("long")
+    def of(arrays: pa.Array) -> pa.Array:
+        return pa.array([crc32(a.values.to_numpy().astype("<i4", copy=False)) for a in arrays], pa.int64())
+
+    return of(ids)
+
+
 def text_to_workers(content: str):
     """Broadcast one tokenizer file (a few MB), so that workers need no copy on their disks."""
     from pyspark.sql import SparkSession
@@ -129,9 +138,9 @@ def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, in
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add `sequence_id` and `offset` to a stored table of pieces.
 
-    `pieces` needs `doc_id`, `piece` and `length` (1 to `capacity`); other columns stay.
-    Sequences are gapless from offset 0. An empty table gives an empty result. Repeated
-    rows each take a slot of their own.
+    `pieces` needs `doc_id`, `piece`, `start`, `length` (1 to `capacity`) and `ids_hash`, by
+    which it is ranked; other columns stay. Sequences are gapless from offset 0. An empty
+    table gives an empty result. Repeated rows each take a slot of their own.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
@@ -139,7 +148,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     plan = (spark.createDataFrame(plan_slots(counts, capacity), schema)
             .withColumn("_key", F.explode(F.expr(
                 f"sequence(_first div {RANKS_PER_KEY}, (_first + _pieces - 1) div {RANKS_PER_KEY})"))))
-    ranked = with_positions(pieces, "length", ["doc_id", "piece", "start", "ids_crc32"], "_rank")
+    ranked = with_positions(pieces, "length", ["doc_id", "piece", "start", "ids_hash"], "_rank")
     at = F.col("_rank") - F.col("_first")
     return (ranked.withColumn("_rank_key", F.expr(f"_rank div {RANKS_PER_KEY}"))
             .join(plan, (F.col("length") == F.col("_length")) & (F.col("_rank_key") == F.col("_key"))
@@ -152,9 +161,13 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048) -> DataFrame:
     """Tokenise, cut and pack a table with `doc_id` and `text`.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset. Tokenising runs
-    once; its small result is stored before it is counted and ranked.
+    Returns doc_id, piece, start, length, ids, sequence_id, offset: a training sequence is
+    the `ids` of its pieces in order of `offset`. Tokenising runs once; its result is stored
+    before it is counted and ranked.
     """
     cut = token_pieces(F.col("text"), tokenizer_json, capacity)
-    pieces = materialize(docs.select("doc_id", cut.alias("_pieces")).select("doc_id", F.inline("_pieces")))
-    return pack(pieces, capacity).withColumn("length", F.col("length").cast("long"))
+    pieces = materialize(docs.select("doc_id", cut.alias("_pieces")).select("doc_id", F.inline("_pieces"))
+                         .withColumn("ids_hash", F.xxhash64("ids")).withColumn("row", F.monotonically_increasing_id()))
+    slots = pack(pieces.drop("ids"), capacity).select(F.col("row").alias("_row"), "sequence_id", "offset")
+    return pieces.join(slots, F.col("row") == F.col("_row")).select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids", "sequence_id", "offset")

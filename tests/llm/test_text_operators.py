@@ -88,6 +88,13 @@ def test_packing_odd_documents(docs):
     assert len({r["doc_id"] for r in got}) == len({r["doc_id"] for r in docs.collect()})
     long = sorted((r["piece"], r["start"], r["length"]) for r in got if r["doc_id"] == 74)
     assert len(long) > 50 and all(n == 256 for _, _, n in long[1:])
+    ids = {}
+    for r in sorted(got, key=lambda r: r["start"]):
+        assert len(r["ids"]) == r["length"]
+        ids.setdefault(r["doc_id"], []).extend(r["ids"])
+    plain = packing._encoding(tokenizer)
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.filter("doc_id > 0").collect()}
+    assert all(ids[i][-1] == 0 and plain.decode(ids[i][:-1]) == text for i, text in texts.items())
     assert packing.pack_documents(docs.limit(0), tokenizer).count() == 0
 
 
