@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
@@ -26,7 +27,9 @@ from flightscore.sources.storage import materialize
 
 #: How the tokenizer splits text, with single alternatives joined.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s"""
-PIECE = "struct<piece:int,start:bigint,length:int,ids:array<int>>"
+PIECE = "piece int, start long, length int, ids array<int>"
+#: Documents whose token ids a worker holds at a time.
+DOCS = 256
 #: Ranks covered by one join key; plan rows are cut at its multiples.
 RANKS_PER_KEY = 4096
 
@@ -48,8 +51,8 @@ def _encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("from-file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_pieces(text: Column, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> Column:
-    """The pieces of each text as an array of (piece, start, length, ids).
+def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """The pieces of each text of `docs` (doc_id, text): doc_id, piece, start, length, ids.
 
     A document is its token ids and then `end_id`. Only documents longer than
     `capacity` are cut: every piece is full but the first, which takes the remainder.
@@ -58,20 +61,22 @@ def token_pieces(text: Column, tokenizer_json: str, capacity: int = 2048, end_id
     """
     shipped = text_to_workers(tokenizer_json)
 
-    @arrow_udf(f"array<{PIECE}>")
-    def cut(texts: pa.Array) -> pa.Array:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shipped.value)
-        out = []
-        for t in texts:
-            ids = np.array([*encoding.encode_ordinary(t.as_py() or ""), end_id], np.int32)
-            ends = [*range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
-            starts = [0, *ends[:-1]]
-            out.append([{"piece": k, "start": a, "length": b - a, "ids": ids[a:b]}
-                        for k, (a, b) in enumerate(zip(starts, ends))])
-        return pa.array(out, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()),
-                                                 ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])))
-
-    return cut(text)
+        for batch in batches:
+            for first in range(0, batch.num_rows, DOCS):
+                names, texts = batch.slice(first, DOCS).columns
+                rows = []
+                for row, t in enumerate(texts):
+                    ids = np.array([*encoding.encode_ordinary(t.as_py() or ""), end_id], np.int32)
+                    ends = [*range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
+                    rows += [(row, k, a, b - a, ids[a:b]) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends))]
+                row, *values = zip(*rows)
+                types = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int32())]
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(row)), *map(pa.array, values, types)],
+                                                 ["doc_id", "piece", "start", "length", "ids"])
+
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECE}")
 
 
 def checksum(ids: Column) -> Column:
@@ -165,8 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048) -
     the `ids` of its pieces in order of `offset`. Tokenising runs once; its result is stored
     before it is counted and ranked.
     """
-    cut = token_pieces(F.col("text"), tokenizer_json, capacity)
-    pieces = materialize(docs.select("doc_id", cut.alias("_pieces")).select("doc_id", F.inline("_pieces"))
+    pieces = materialize(token_pieces(docs, tokenizer_json, capacity)
                          .withColumn("ids_hash", F.xxhash64("ids")).withColumn("row", F.monotonically_increasing_id()))
     slots = pack(pieces.drop("ids"), capacity).select(F.col("row").alias("_row"), "sequence_id", "offset")
     return pieces.join(slots, F.col("row") == F.col("_row")).select(
