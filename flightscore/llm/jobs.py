@@ -5,12 +5,14 @@ Tokenizer files are read from the folder in TOKENIZER_DIR unless a folder is giv
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightscore.llm import bpe, language, packing, quality, resharding, secret_scan, simhash, topk, warc
+from flightscore.llm import bpe, language, packing, quality, resharding, secret_scan, simhash, topk, url_filter, vector_codes, warc
+from flightscore.llm.numbering import with_group_total
 from flightscore.sources.storage import materialize, work_dir
 
 
@@ -103,3 +105,32 @@ def tokenizer_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     trip = bpe.round_trip(F.col("text"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return table(spark, tables_dir, "documents").select("doc_id", trip.alias("t")).select("doc_id", "t.*")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as four codes of one byte, with its error and the error of all vectors of its label."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "label", topk.quantized(F.col("embedding")).alias("vector"))
+    stored = materialize(vector_codes.usable(vectors, "vector"))
+    books = vector_codes.train(stored, "vector", order="vec_id")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = materialize(vector_codes.usable(stored, "vector", books.shape[0] * books.shape[2]).select(
+        "vec_id", "label", vector_codes.code(F.col("vector"), books).alias("c")).select("vec_id", "label", "c.*"))
+    return with_group_total(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+#: Verdict, host and path of the addresses that are decided beforehand.
+ADDRESS_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's address allowed or blocked, by ADDRESS_RULES or by rules mined from `labels`.
+
+    A labelled page counts as unwanted if its text is toxic or of low quality; a label's doc_id
+    is the page_id of the page that holds the text.
+    """
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = table(spark, tables_dir, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted"))
+    labelled = materialize(pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", "unwanted"))
+    index = url_filter.filed(url_filter.mine(labelled), labelled)
+    return url_filter.judge(pages, ADDRESS_RULES, index).select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")

@@ -28,3 +28,17 @@ def with_positions(df: DataFrame, group: str, order: list[str], name: str) -> Da
             .join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_in")))
             .withColumn(name, F.col("_before") + F.col("_row"))
             .drop("_part", "_row", "_group", "_in", "_before"))
+
+
+def with_group_total(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add `name`, the sum of `value` over all rows with the same `group`; nulls are one group.
+
+    Groups that hold more than one row in 1,000 are looked up in a broadcast table, which has
+    fewer than 1,000 rows; only the rows of smaller groups are joined by key. `df` is read
+    several times, so pass a stored table.
+    """
+    totals = df.groupBy(F.col(group).alias("_group")).agg(F.sum(value).alias(name), F.count(F.lit(1)).alias("_rows"))
+    large = F.broadcast(totals.filter(F.col("_rows") > df.count() / 1000))
+    same = F.col(group).eqNullSafe(F.col("_group"))
+    rare = df.join(large, same, "left_anti").join(totals, same)
+    return df.join(large, same).unionByName(rare).drop("_group", "_rows")

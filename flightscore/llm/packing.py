@@ -15,12 +15,12 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-
-import pyarrow as pa
+from tokenizers import Tokenizer
 
 from flightscore.llm.numbering import with_positions
 from flightscore.sources.storage import materialize
@@ -28,8 +28,10 @@ from flightscore.sources.storage import materialize
 #: How the tokenizer splits text, with single alternatives joined.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+$|\s+(?!\S)|\s"""
 PIECE = "piece int, start long, length int, ids array<int>"
-#: Documents whose token ids a worker holds at a time.
-DOCS = 256
+#: Token ids that a worker gathers before it hands them on.
+TOKENS = 2**20
+#: Characters from which on a text may hold more white space in a row than tiktoken can split.
+LONG_TEXT = 500_000
 #: Ranks covered by one join key; plan rows are cut at its multiples.
 RANKS_PER_KEY = 4096
 
@@ -51,30 +53,45 @@ def _encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("from-file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def token_ids(text: str, tokenizer_json: str) -> list[int]:
+    """The ids of a text of any length. tiktoken is the faster of two libraries that agree."""
+    if len(text) < LONG_TEXT:
+        return _encoding(tokenizer_json).encode_ordinary(text)
+    return _tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """The pieces of each text of `docs` (doc_id, text): doc_id, piece, start, length, ids.
 
     A document is its token ids and then `end_id`. Only documents longer than
     `capacity` are cut: every piece is full but the first, which takes the remainder.
     A null text counts as empty and still has its `end_id`. Strings that look like
-    special tokens are ordinary text.
+    special tokens are ordinary text. Texts may be of any length and content.
     """
     shipped = text_to_workers(tokenizer_json)
 
+    types = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int32())]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shipped.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, DOCS):
-                names, texts = batch.slice(first, DOCS).columns
-                rows = []
-                for row, t in enumerate(texts):
-                    ids = np.array([*encoding.encode_ordinary(t.as_py() or ""), end_id], np.int32)
-                    ends = [*range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
-                    rows += [(row, k, a, b - a, ids[a:b]) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends))]
-                row, *values = zip(*rows)
-                types = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int32())]
-                yield pa.RecordBatch.from_arrays([names.take(pa.array(row)), *map(pa.array, values, types)],
-                                                 ["doc_id", "piece", "start", "length", "ids"])
+            rows, held = [], 0
+            for row, text in enumerate(batch.column("text")):
+                ids = np.array([*token_ids(text.as_py() or "", shipped.value), end_id], np.int32)
+                ends = [*range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
+                rows += [(row, k, a, b - a, ids[a:b]) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends))]
+                held += len(ids)
+                if held >= TOKENS or row == batch.num_rows - 1:
+                    row_numbers, *values = zip(*rows)
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row_numbers)), *map(pa.array, values, types)],
+                                                     ["doc_id", "piece", "start", "length", "ids"])
+                    rows, held = [], 0
 
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECE}")
 
