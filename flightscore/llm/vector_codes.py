@@ -29,14 +29,18 @@ def nearest(leaves: np.ndarray, book: np.ndarray) -> tuple[np.ndarray, np.ndarra
     adds one component to the distances of the level above, once for all leaves below a node.
     """
     entry, error = np.empty(len(leaves), np.int64), np.empty(len(leaves), np.int64)
+    columns = np.ascontiguousarray(book.T)
     for low in range(0, len(leaves), LEAVES):
         some = leaves[low:low + LEAVES]
         sums, node = np.zeros((1, len(book)), np.int64), np.zeros(len(some), np.int64)
-        for depth, component in enumerate(some.T):
+        for component, entries in zip(some.T, columns):
             new = np.ones(len(some), bool)
             new[1:] = (node[1:] != node[:-1]) | (component[1:] != component[:-1])
-            gap = component[new, None] - book[:, depth]
-            sums = sums[node[new]] + gap * gap
+            gap = component[new, None] - entries
+            if len(gap) > len(sums):  # otherwise no node branches here
+                sums = sums[node[new]]
+            gap *= gap
+            sums += gap
             node = np.cumsum(new) - 1
         entry[low:low + LEAVES], error[low:low + LEAVES] = sums.argmin(axis=1), sums.min(axis=1)
     return entry, error
