@@ -35,6 +35,46 @@ def _all_present(columns: Sequence[str]) -> Column:
     return reduce(and_, [F.col(c).isNotNull() for c in columns])
 
 
+def _value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    keys = [*group_cols, value_col]
+    return df.where(_all_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_equal"), F.lit(1).alias("_one"))
+
+
+def store_ordered(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Store `df` in order of group and value, with the number of each row's partition.
+
+    It is written once, so that a value keeps its partition wherever the table is used.
+    """
+    return materialize(df.repartitionByRange(*group_cols, value_col).withColumn("_part", F.spark_partition_id()))
+
+
+def running_sums(ordered: DataFrame, group_cols: Sequence[str], value_col: str,
+                 before: dict[str, str], overall: dict[str, str] | None = None) -> DataFrame:
+    """Sums over the smaller values of a group, and over the whole group, for groups of any size.
+
+    `ordered` comes from `store_ordered` and has one row per group and value. `before` and
+    `overall` map new columns to the columns they sum up.
+    """
+    g, overall = list(group_cols), overall or {}
+    in_part = Window.partitionBy(*g, "_part").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group and partition it covers.
+    sums = ordered.groupBy(*g, "_part").agg(*[F.sum(c).alias(f"_sum_{c}") for c in {*before.values(), *overall.values()}])
+    parts = sums.select(*g, "_part", *[F.sum(f"_sum_{c}").over(earlier).alias(f"_before_{n}") for n, c in before.items()],
+                        *[F.sum(f"_sum_{c}").over(Window.partitionBy(*g)).cast("long").alias(n) for n, c in overall.items()])
+    inside = ordered.select("*", *[F.sum(c).over(in_part).alias(f"_inside_{n}") for n, c in before.items()])
+    zero = F.lit(0)
+    return inside.join(parts, [*g, "_part"]).select(
+        *[c for c in ordered.columns if c != "_part"], *overall,
+        *[(F.coalesce(f"_before_{n}", zero) + F.coalesce(f"_inside_{n}", zero)).cast("long").alias(n) for n in before])
+
+
+def _standing(counts: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    stats = running_sums(counts, group_cols, value_col, {"n_below": "n_equal", "distinct_below": "_one"},
+                         {"n_values": "n_equal", "n_distinct": "_one"})
+    return stats.select(*group_cols, value_col, *STATS)
+
+
 def value_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """For each distinct non-null value of `value_col` within each group return
 
@@ -46,27 +86,7 @@ def value_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -
     Columns: the group columns, `value_col`, then those five. Rows with a null group key or a
     null value are left out.
     """
-    g = list(group_cols)
-    vals = df.where(_all_present([*g, value_col])).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("n_equal"))
-    # Written once: a value must keep its partition number in both uses below.
-    vals = materialize(vals.repartitionByRange(*g, value_col).withColumn("_part", F.spark_partition_id()))
-
-    in_part = Window.partitionBy(*g, "_part").orderBy(value_col)
-    before = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    parts = (vals.groupBy(*g, "_part").agg(F.sum("n_equal").alias("_rows"), F.count(F.lit(1)).alias("_vals"))
-             .select(*g, "_part",
-                     F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
-                     F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_vals_before"),
-                     F.sum("_rows").over(whole).alias("n_values"),
-                     F.sum("_vals").over(whole).alias("n_distinct")))
-    counted = vals.select(
-        "*", F.sum("n_equal").over(in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.row_number().over(in_part).alias("_pos"))
-    return (counted.join(parts, [*g, "_part"])
-            .withColumn("n_below", F.col("_rows_before") + F.col("_cum") - F.col("n_equal"))
-            .withColumn("distinct_below", F.col("_vals_before") + F.col("_pos") - 1)
-            .select(*g, value_col, *[F.col(c).cast("long") for c in STATS]))
+    return _standing(store_ordered(_value_counts(df, group_cols, value_col), group_cols, value_col), group_cols, value_col)
 
 
 def attach_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str, row_id: str) -> DataFrame:
@@ -76,11 +96,10 @@ def attach_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
     a stored table or a projection of one; `row_id` names a column that differs between rows.
     """
     keys = [*group_cols, value_col]
-    stats = value_rank_stats(df, group_cols, value_col)
-    total = stats.agg(F.sum("n_equal").alias("_total"))
-    frequent = (stats.crossJoin(F.broadcast(total))
-                .where(F.col("n_equal") * FREQUENT_ONE_IN > F.col("_total"))
-                .select(*keys, F.struct(*STATS).alias("_frequent")))
+    counts = store_ordered(_value_counts(df, group_cols, value_col), group_cols, value_col)
+    stats = _standing(counts, group_cols, value_col)
+    total = counts.agg(F.sum("n_equal")).scalar()
+    frequent = stats.where(F.col("n_equal") * FREQUENT_ONE_IN > total).select(*keys, F.struct(*STATS).alias("_frequent"))
     # Always 1. A literal would be folded out of the join condition, and with it the second key.
     one = F.least("n_equal", F.lit(1))
     rare = stats.select(*keys, one.alias("_deal"), F.struct(*STATS).alias("_rare"))

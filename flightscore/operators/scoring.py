@@ -17,23 +17,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flightscore.functions.features import DAY, FEATURES
 from flightscore.functions.ranking import attach_rank_stats
 from flightscore.sources.storage import materialize
 
-DEC = T.DecimalType(38, 0)
 CLASS_CUTS = (0.20, 0.70)
 # Only these batch features can be null; every other one is always filled.
 BATCH_NULLABLE = ("ground_time_pressure", "load_factor")
 RESULT_COLUMNS = ["difficulty_score", "daily_rank", "daily_percentile", "difficulty_class"]
 
 
-def _dec(c: Column) -> Column:
-    return c.cast(DEC)
-
-
 def difficulty_class(percentile: Column, cuts: tuple[float, float] = CLASS_CUTS) -> Column:
     """'Difficult' up to the first cut, 'Medium' up to the second, else 'Easy' (also for null)."""
     return (F.when(percentile <= cuts[0], "Difficult").when(percentile <= cuts[1], "Medium")
@@ -49,9 +43,10 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def _with_feature_stats(table: DataFrame, features: list[str], standing: Column) -> DataFrame:
-    """Add for every feature `_r{i}`, its `standing` computed from the rank statistics of the
-    value, and `_c{i}`, the day's non-null count; also `_n`, the day's rows.
+def _feature_standings(table: DataFrame, features: list[str], standing: Column) -> DataFrame:
+    """For each row with a day: its id, day and for every feature `_r{i}`, the `standing` computed
+    from the rank statistics of the value, and `_c{i}`, the day's non-null count; also `_n`, the
+    day's rows.
 
     All features go through one pipeline in long form (day, feature, value), so the
     statistics cost one set of shuffles however many features there are; the long rows
@@ -59,75 +54,70 @@ def _with_feature_stats(table: DataFrame, features: list[str], standing: Column)
     """
     entries = F.array(*[F.struct(F.lit(i).alias("_f"), F.col(c).cast("double").alias("_v"))
                         for i, c in enumerate(features)])
-    long = table.where(F.col(DAY).isNotNull()).select(ROW_ID, DAY, F.inline(entries))
-    ranked = attach_rank_stats(long, [DAY, "_f"], "_v", ROW_ID)
-    per_row = ranked.select(ROW_ID, "_f", standing.alias("_s")).groupBy(ROW_ID).agg(
-        *[F.max(F.when(F.col("_f") == i, F.col("_s"))).alias(f"_r{i}") for i in range(len(features))])
+    dated = table.where(F.col(DAY).isNotNull())
+    ranked = attach_rank_stats(dated.select(ROW_ID, DAY, F.inline(entries)), [DAY, "_f"], "_v", ROW_ID)
+    per_row = ranked.select(ROW_ID, DAY, "_f", standing.alias("_s")).groupBy(ROW_ID).agg(
+        F.first(DAY).alias(DAY), *[F.expr(f"max(if(_f = {i}, _s, null)) AS _r{i}") for i in range(len(features))])
     # One row per calendar day: a century has 36,525.
-    days = table.where(F.col(DAY).isNotNull()).groupBy(DAY).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count(f).alias(f"_c{i}") for i, f in enumerate(features)])
-    # Stored here, the narrow look-ups are planned apart from the wide table.
-    return table.join(materialize(per_row), ROW_ID, "left").join(F.broadcast(days), DAY, "left")
+    days = dated.groupBy(DAY).agg(F.count(F.lit(1)).alias("_n"), *[F.count(f).alias(f"_c{i}") for i, f in enumerate(features)])
+    return per_row.join(F.broadcast(days), DAY)
+
+
+def _score_standing(scores: DataFrame) -> DataFrame:
+    """Store the narrow table `scores` and add `_higher` (rows of the day with a larger `_z`),
+    `_equal` and `_dhigher` (distinct larger values)."""
+    ranked = attach_rank_stats(materialize(scores), [DAY], "_z", ROW_ID)
+    return ranked.select(*scores.columns, F.expr("n_values - n_below - n_equal AS _higher"), F.expr("n_equal AS _equal"),
+                         F.expr("n_distinct - distinct_below - 1 AS _dhigher"))
+
+
+def _batch_ranks(table: DataFrame, features: list[str], nullable: tuple[str, ...]) -> DataFrame:
+    """The row id, `<feature>_rank` of every feature, the exact sum of ranks `_z` over the day's
+    denominator `_den`, and the feature that ranks highest, for each row with a day."""
+    df = _feature_standings(table, features, F.col("n_below") * 2 + F.col("n_equal") + 1)
+    # A rank is a fraction over twice the non-null count. The common denominator of a day is the
+    # product of its row count and the counts of the features that can be null.
+    counts = {f: f"cast(greatest(_c{features.index(f)}, 1) AS decimal(38,0))" for f in nullable} | {"": "cast(_n AS decimal(38,0))"}
+
+    def scaled(i: int, f: str) -> str:
+        own = f if f in nullable else ""
+        others = "".join(f" * {c}" for g, c in counts.items() if g != own)
+        return f"cast(coalesce(cast(_r{i} AS decimal(38,0)), {counts[own]}){others} AS decimal(38,0))"
 
+    ranks = [f"coalesce(_r{i} / (2.0D * greatest(_c{i}, 1)), 0.5D) AS {f}_rank" for i, f in enumerate(features)]
+    df = df.selectExpr(ROW_ID, DAY, "_n", *ranks, f"array({', '.join(scaled(i, f) for i, f in enumerate(features))}) AS _scaled",
+                       f"cast({' * '.join(counts.values())} * {2 * len(features)} AS double) AS _den")
+    names = ", ".join(f"'{f}'" for f in features)
+    return df.selectExpr(ROW_ID, DAY, "_n", *[f"{f}_rank" for f in features], "_den",
+                         "aggregate(_scaled, cast(0 AS decimal(38,0)), (a, x) -> cast(a + x AS decimal(38,0))) AS _z",
+                         f"element_at(array({names}), cast(array_position(_scaled, array_max(_scaled)) AS int)) AS primary_driver")
 
-def _score_standing(df: DataFrame) -> DataFrame:
-    """Add `_higher` (rows of the day with a larger `_z`), `_equal` and `_dhigher`
-    (distinct larger values) for rows with a day."""
-    ranked = attach_rank_stats(materialize(df), [DAY], "_z", ROW_ID)
-    return ranked.select(*df.columns, (F.col("n_values") - F.col("n_below") - F.col("n_equal")).alias("_higher"),
-                         F.col("n_equal").alias("_equal"),
-                         (F.col("n_distinct") - F.col("distinct_below") - 1).alias("_dhigher"))
+
+def feature_ranks(table: DataFrame, features: list[str] = FEATURES, nullable: tuple[str, ...] = BATCH_NULLABLE) -> DataFrame:
+    """Add `<feature>_rank` for every feature and `primary_driver`, without scores.
+
+    `table` must carry a row id (`with_row_id`) fixed by materializing it. Rows without a day
+    have ranks of 0.5 and the first feature as driver.
+    """
+    return _with_ranks(table, _batch_ranks(table, features, nullable), features)
+
+
+def _with_ranks(table: DataFrame, ranks: DataFrame, features: list[str]) -> DataFrame:
+    filled = {f"{f}_rank": 0.5 for f in features} | {"primary_driver": features[0]}
+    return table.join(ranks.drop(DAY), ROW_ID, "left").fillna(filled)
 
 
 def rank_batch(table: DataFrame, features: list[str] = FEATURES,
                nullable: tuple[str, ...] = BATCH_NULLABLE) -> DataFrame:
     """Add `<feature>_rank` for every feature and the five batch results.
 
-    `table` must carry a row id (`with_row_id`) fixed by materializing it.
+    `table` must carry a row id (`with_row_id`) fixed by materializing it. Only row ids and
+    scores are ranked and stored; the wide table is joined once, at the end.
     """
-    df = _with_feature_stats(table, features, F.col("n_below") * 2 + F.col("n_equal") + 1)
-
-    n = _dec(F.greatest(F.coalesce(F.col("_n"), F.lit(1)), F.lit(1)))
-    nn = {f: _dec(F.greatest(F.coalesce(F.col(f"_c{features.index(f)}"), F.lit(1)), F.lit(1))) for f in nullable}
-    prod_all = F.lit(1).cast(DEC)
-    for f in nullable:
-        prod_all = prod_all * nn[f]
-
-    scaled = []
-    ranks = []
-    for i, f in enumerate(features):
-        m = _dec(F.col(f"_r{i}"))
-        present = m.isNotNull()
-        if f in nullable:
-            others = n
-            for g in nullable:
-                if g != f:
-                    others = others * nn[g]
-            sc = F.when(present, m).otherwise(nn[f]) * others
-        else:
-            # Never null in a batch feature table, so the day's row count is its count.
-            sc = F.when(present, m).otherwise(n) * prod_all
-        scaled.append(sc)
-        own = F.greatest(F.coalesce(F.col(f"_c{i}"), F.lit(1)), F.lit(1)).cast("double")
-        ranks.append(F.when(present, m.cast("double") / (own * 2.0)).otherwise(F.lit(0.5)).alias(f"{f}_rank"))
-
-    df = df.select("*", *ranks, F.array(*scaled).alias("_scaled"),
-                   (n * prod_all * F.lit(24).cast(DEC)).cast("double").alias("_den"))
-    names = F.array(*[F.lit(f) for f in features])
-    df = df.select(*table.columns, *[f"{f}_rank" for f in features], "_n", "_den",
-                   F.aggregate("_scaled", F.lit(0).cast(DEC), lambda acc, x: acc + x).alias("_z"),
-                   F.element_at(names, F.array_position("_scaled", F.array_max("_scaled")).cast("int"))
-                   .alias("_driver"))
-    df = _score_standing(df)
-    has_day = F.col(DAY).isNotNull()
-    pct = (F.col("_higher").cast("double") + (F.col("_equal") + 1).cast("double") / 2.0) / F.col("_n").cast("double")
-    out = df.select(
-        *table.columns, *[f"{f}_rank" for f in features],
-        F.when(has_day, F.col("_z").cast("double") * 100.0 / F.col("_den")).otherwise(F.lit(50.0))
-        .alias("difficulty_score"),
-        F.when(has_day, F.col("_dhigher") + 1).cast("int").alias("daily_rank"),
-        F.when(has_day, pct).alias("daily_percentile"),
-        F.when(has_day, F.col("_driver")).otherwise(F.lit(features[0])).alias("primary_driver"))
+    standing = _score_standing(_batch_ranks(table, features, nullable)).selectExpr(
+        ROW_ID, DAY, *[f"{f}_rank" for f in features], "cast(_z AS double) * 100.0D / _den AS difficulty_score",
+        "cast(_dhigher + 1 AS int) AS daily_rank", "(_higher + (_equal + 1) / 2.0D) / _n AS daily_percentile", "primary_driver")
+    out = _with_ranks(table, standing, features).fillna({"difficulty_score": 50.0})
     return out.withColumn("difficulty_class", difficulty_class(F.col("daily_percentile")))
 
 
@@ -138,25 +128,16 @@ def rank_daily(table: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     Rows with a null day are dropped: the daily profile always scores a named day.
     `table` must carry a row id (`with_row_id`) fixed by materializing it.
     """
-    df = _with_feature_stats(table.where(F.col(DAY).isNotNull()), features, F.col("n_below"))
-    terms = [F.coalesce(F.col(f"_r{i}"), F.col(f"_c{i}")) for i in range(len(features))]
-    z = terms[0]
-    for t in terms[1:]:
-        z = z + t
-    names = F.array(*[F.lit(f) for f in features])
-    standing = F.array(*[t.cast("long") for t in terms])
-    driver = F.element_at(names, F.array_position(standing, F.array_max(standing)).cast("int"))
-    df = _score_standing(df.select(*table.columns, "_n", z.cast("long").alias("_z"), driver.alias("_driver")))
-    n = F.col("_n")
-    out = df.select(
-        *table.columns,
-        F.when(n > 1, F.col("_z").cast("double") * 100.0 / ((n - 1) * len(features)).cast("double"))
-        .otherwise(F.lit(0.0)).alias("difficulty_score"),
-        (F.col("_higher") + 1).cast("int").alias("daily_rank"),
-        F.when(n > 1, F.col("_higher").cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0))
-        .alias("daily_percentile"),
-        F.col("_driver").alias("primary_driver"))
-    return out.withColumn("difficulty_class", difficulty_class(F.col("daily_percentile")))
+    standings = _feature_standings(table, features, F.col("n_below"))
+    terms = ", ".join(f"coalesce(_r{i}, _c{i})" for i in range(len(features)))
+    names = ", ".join(f"'{f}'" for f in features)
+    scores = standings.selectExpr(ROW_ID, DAY, "_n", f"array({terms}) AS _terms").selectExpr(
+        ROW_ID, DAY, "_n", "aggregate(_terms, 0L, (a, x) -> a + x) AS _z",
+        f"element_at(array({names}), cast(array_position(_terms, array_max(_terms)) AS int)) AS primary_driver")
+    results = _score_standing(scores).selectExpr(
+        ROW_ID, f"if(_n > 1, _z * 100.0D / ((_n - 1) * {len(features)}), 0.0D) AS difficulty_score",
+        "cast(_higher + 1 AS int) AS daily_rank", "if(_n > 1, _higher / cast(_n - 1 AS double), 0.0D) AS daily_percentile", "primary_driver")
+    return table.join(results, ROW_ID).withColumn("difficulty_class", difficulty_class(F.col("daily_percentile")))
 
 
 def data_completeness(df: DataFrame) -> Column:

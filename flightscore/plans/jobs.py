@@ -153,15 +153,21 @@ def batch_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_table(_inputs(spark, tables_dir)).select(*KEY, *scoring.RANK_COLUMNS)
+    return _ranked_features(spark, tables_dir).select(*KEY, *scoring.RANK_COLUMNS)
+
+
+def _ranked_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    features = feat.batch_feature_table(_inputs(spark, tables_dir)).select(*KEY, *fx.FEATURES)
+    return scoring.feature_ranks(_rankable(features))
 
 
 def primary_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_table(_inputs(spark, tables_dir)).select(*KEY, "primary_driver")
+    return _ranked_features(spark, tables_dir).select(*KEY, "primary_driver")
 
 
 def data_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scored_table(_inputs(spark, tables_dir)).select(*KEY, "data_completeness")
+    table = feat.batch_feature_table(_inputs(spark, tables_dir))
+    return table.select(*KEY, scoring.data_completeness(table).alias("data_completeness"))
 
 
 def daily_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

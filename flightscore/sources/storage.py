@@ -1,8 +1,8 @@
 """Where jobs keep intermediate and stored tables.
 
-Intermediate results are cut from their lineage with `DataFrame.checkpoint()`, which
-writes them to the folder the cluster names in `spark.checkpoint.dir`: a shared
-folder that outlives a lost executor. When a local test session has no such
+Intermediate results are cut from their lineage by writing them as Parquet tables to the
+folder the cluster names in `spark.checkpoint.dir`: a shared folder that outlives a lost
+executor. When a local test session has no such
 folder, one is created for it once; a cluster session without one is an error.
 """
 
@@ -42,7 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "tables", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
