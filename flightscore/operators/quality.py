@@ -157,3 +157,21 @@ WHERE scheduled_arrival_station_code IS NOT NULL
   AND scheduled_arrival_station_code NOT IN (SELECT airport_iata_code FROM airports WHERE airport_iata_code IS NOT NULL)
 GROUP BY 1
 """
+
+
+def column_report(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of `table`: its type, the rows, the non-null values and how many of them differ.
+
+    All columns are counted in one pass: equal values of a column shrink to one row before
+    they are shuffled. An empty table has its columns with zeros.
+    """
+    types = {f.name: f.dataType.simpleString() for f in table.schema}
+    cells = table.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(1).alias("n"))
+                                            for c in types])))
+    none = table.sparkSession.createDataFrame([(c, None, 0) for c in types], "column_name string, value string, n int")
+    values = cells.unionByName(none).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled_values"),
+        F.count("value").alias("distinct_values")).select(
+        F.lit(name).alias("table_name"), "column_name", F.element_at(F.create_map(*[F.lit(x) for kv in types.items() for x in kv]), F.col("column_name"))
+        .alias("data_type"), "row_count", "filled_values", "distinct_values")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightscore.functions import features as fx
 from flightscore.functions.features import DEST, KEY
 from flightscore.operators import features as feat
-from flightscore.operators import insights, models, profiles, quality, reports, scoring, totals
+from flightscore.operators import insights, models, profiles, quality, reports, scoring, shifts, stations, totals
 from flightscore.sources.storage import materialize
 from flightscore.sources.tables import Inputs, input_row_counts, load_inputs, read_table
 
@@ -229,6 +229,21 @@ def profile_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.profile_agreement(batch, daily, scoring.ROW_ID)
 
 
+# ---------------------------------------------------------------- stations and routes
+
+
+def ramp_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.ramp_congestion(read_table(spark, tables_dir, "flights"))
+
+
+def delay_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.delay_spillover(read_table(spark, tables_dir, "flights"))
+
+
+def delay_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.delay_level_shifts(read_table(spark, tables_dir, "flights"))
+
+
 # ---------------------------------------------------------------- profiles
 
 

@@ -9,24 +9,27 @@ cluster). Each returns what it stored, read back from storage.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightscore.functions.features import DAY, FEATURES, KEY
 from flightscore.operators import features as feat
-from flightscore.operators import models, reports, scoring
-from flightscore.operators.versions import day_versions, outdated, record
+from flightscore.operators import assistance, forecast, models, reports, scoring
+from flightscore.operators.quality import column_report
+from flightscore.operators.versions import InputFiles, current, day_versions, outdated, record
 from flightscore.plans import jobs
 from flightscore.sources.exports import (
     read_csv_export, read_day_partitions, write_csv_export, write_day_partitions,
 )
 from flightscore.sources.storage import materialize, work_dir
 from flightscore.sources import raw
-from flightscore.sources.tables import load_inputs, read_table
+from flightscore.sources.tables import SCORING_INPUTS, Inputs, load_inputs, read_csv_table, read_table, table_path
 from flightscore.streaming import bags as bags_stream
 from flightscore.streaming import daily as daily_stream
-from flightscore.streaming import status
+from flightscore.streaming import silence, status
 
 SCORE_EXPORT_COLUMNS = [*KEY, "scheduled_departure_station_code", "scheduled_arrival_station_code",
                         "scheduled_departure_datetime_local", *FEATURES, "difficulty_score", "daily_rank",
@@ -84,16 +87,16 @@ def scored_detail_export(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def _stored_scores(spark: SparkSession, out: str) -> DataFrame:
-    return read_day_partitions(spark, os.path.join(out, "scored"), DAILY_SCORED)
+    stored = read_day_partitions(spark, os.path.join(out, "scored"), DAILY_SCORED)
+    return current(spark, stored, os.path.join(out, "versions"))
 
 
 def _stored_features(spark: SparkSession, out: str) -> DataFrame:
     return read_day_partitions(spark, os.path.join(out, "features"), DAILY_FEATURES)
 
 
-def _write_features(spark: SparkSession, tables_dir: str, out: str, days: DataFrame | None = None) -> None:
-    table = feat.daily_features_all_days(load_inputs(spark, tables_dir), days=days)
-    write_day_partitions(table, os.path.join(out, "features"))
+def _write_features(inputs: Inputs, out: str, days: DataFrame | None = None) -> None:
+    write_day_partitions(feat.daily_features_all_days(inputs, days=days), os.path.join(out, "features"))
 
 
 def _score_stored(spark: SparkSession, out: str, days: DataFrame | None = None) -> None:
@@ -107,7 +110,7 @@ def _score_stored(spark: SparkSession, out: str, days: DataFrame | None = None)
 def daily_feature_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the daily-profile features of every day and store them partitioned by day."""
     out = _out(spark, out_dir, "daily")
-    _write_features(spark, tables_dir, out)
+    _write_features(load_inputs(spark, tables_dir), out)
     return _stored_features(spark, out)
 
 
@@ -115,22 +118,32 @@ def daily_scoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Score the stored daily features day by day and store the scores by day."""
     out = _out(spark, out_dir, "daily")
     if _stored_features(spark, out).isEmpty():
-        _write_features(spark, tables_dir, out)
+        _write_features(load_inputs(spark, tables_dir), out)
     _score_stored(spark, out)
     return _stored_scores(spark, out)
 
 
-def _refresh_scores(spark: SparkSession, tables_dir: str, out: str, last_day=None) -> None:
-    """Score the days up to `last_day` whose stored scores are absent or out of date."""
-    versions = day_versions(load_inputs(spark, tables_dir), lookback=30)
-    if last_day is not None:
-        versions = versions.where(F.col(DAY) <= F.to_date(F.lit(str(last_day))))
+def _refresh_scores(spark: SparkSession, inputs: Inputs, paths: list[str], out: str, last_day=None) -> None:
+    """Score the days up to `last_day` whose stored scores are absent or out of date.
+
+    The rows of `inputs` are read only if a file under `paths`, where they lie, has changed
+    since the last run that finished.
+    """
+    files = InputFiles(spark, paths, f"scores up to {last_day}", os.path.join(out, "scored_files"))
+    if files.unchanged():
+        return
     store = os.path.join(out, "versions")
-    todo = outdated(spark, versions, store)
-    if not todo.isEmpty():
-        _write_features(spark, tables_dir, out, todo)
-        _score_stored(spark, out, todo)
-        record(todo, store)
+    todo = outdated(spark, day_versions(inputs, lookback=30), store, last_day)
+    present = todo.where("version IS NOT NULL")
+    if not present.isEmpty():
+        _write_features(inputs, out, present)
+        _score_stored(spark, out, present)
+    record(todo, store)
+    files.note()
+
+
+def _refresh_from(spark: SparkSession, tables_dir: str, out: str, last_day=None) -> None:
+    _refresh_scores(spark, load_inputs(spark, tables_dir), [table_path(tables_dir, n) for n in SCORING_INPUTS], out, last_day)
 
 
 def incremental_daily_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -138,15 +151,30 @@ def incremental_daily_scoring(spark: SparkSession, tables_dir: str, out_dir: str
     """Score only the days (up to `last_day`, if given) that the stored scored table lacks.
 
     A stored day counts as lacking once its own inputs, or the departures of the 30 days
-    before it, have changed. So the order in which days arrive does not matter. Each day's
+    before it, have changed, and days that the inputs no longer have are left out. So the order in which days arrive does not matter. Each day's
     partition is swapped in whole at commit, so a stopped run leaves every day either
     complete or absent, and the next run picks up the rest.
     """
     out = _out(spark, out_dir, "daily")
-    _refresh_scores(spark, tables_dir, out, last_day)
+    _refresh_from(spark, tables_dir, out, last_day)
     return _stored_scores(spark, out).select(*INCREMENTAL_COLUMNS)
 
 
+def status_rescoring_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the status feed into the stored flight table, then score again every day whose
+    flights or whose 30 days of history changed with it.
+
+    The result is the daily scores of all days over the merged flights. A run without new
+    messages or other new inputs writes nothing.
+    """
+    out = _out(spark, out_dir, "rescoring")
+    merged = os.path.join(out, "status")
+    inputs = replace(load_inputs(spark, tables_dir), flights=status.flight_status_upsert(spark, tables_dir, merged))
+    paths = [os.path.join(merged, "flights"), os.path.join(merged, "merged_days"), *[table_path(tables_dir, n) for n in SCORING_INPUTS[1:]]]
+    _refresh_scores(spark, inputs, paths, out)
+    return _stored_scores(spark, out)
+
+
 def morning_report_run(spark: SparkSession, tables_dir: str, as_of: str = jobs.DEFAULT_AS_OF,
                        out_dir: str | None = None) -> DataFrame:
     """The morning run for `as_of`: bring the stored scores of all days up to the next one
@@ -154,7 +182,7 @@ def morning_report_run(spark: SparkSession, tables_dir: str, as_of: str = jobs.D
     departed are scored again. Rerunning the same date leaves the store as after one run."""
     out = _out(spark, out_dir, "daily")
     tomorrow = jobs._as_of_plus(as_of, 1)
-    _refresh_scores(spark, tables_dir, out, tomorrow)
+    _refresh_from(spark, tables_dir, out, tomorrow)
     stored = _stored_scores(spark, out)
     up_to = stored.where(F.col(DAY) <= F.to_date(F.lit(tomorrow)))
     published = {
@@ -187,23 +215,58 @@ def write_predictions(spark: SparkSession, predictions: DataFrame, out: str) ->
     return read_csv_export(spark, path, predictions.schema)
 
 
+def delay_risk_forecast(spark: SparkSession, tables_dir: str, as_of: str = jobs.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The probability of a late departure for every flight from `as_of` on, from the stored daily features."""
+    return forecast.delay_risk(daily_feature_run(spark, tables_dir, out_dir), as_of)
+
+
+def daily_score_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the stored daily scores foresaw each day's delays."""
+    return forecast.score_backtest(daily_scoring_run(spark, tables_dir, out_dir))
+
+
+def assistance_by_departure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Special service requests per departure; those of no departure are written to `unassigned_requests`."""
+    remarks, bookings = read_table(spark, tables_dir, "pnr_remarks"), read_table(spark, tables_dir, "pnr_flights")
+    assistance.unassigned_requests(remarks, bookings).write.mode("overwrite").parquet(
+        os.path.join(_out(spark, out_dir, "assistance"), "unassigned_requests"))
+    return assistance.assistance_by_departure(remarks, bookings)
+
+
 def holdout_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit both classifiers, export their predictions for the test week and return the export."""
     holdout = models.Holdout(jobs._scored(spark, tables_dir))
     return write_predictions(spark, models.holdout_predictions(holdout), _out(spark, out_dir, "predictions"))
 
 
-# ---------------------------------------------------------------- raw text ingest
+# ---------------------------------------------------------------- text exports
+
+
+def csv_import_run(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the five scoring inputs from CSV exports (`<table>.csv`, a file or folder each).
+
+    The typed tables replace those of an earlier import as a whole. An export that lacks a
+    column or has an unreadable departure day fails the run before any stored table is
+    touched. Returns what arrived in every column: its type, the table's rows, the values
+    that are not null and how many of them differ.
+    """
+    out = _out(spark, out_dir, "csv-import")
+    typed = {n: materialize(read_csv_table(spark, os.path.join(exports_dir, f"{n}.csv"), n)) for n in SCORING_INPUTS}
+    for name, table in typed.items():
+        table.write.mode("overwrite").parquet(table_path(out, name))
+    return reduce(DataFrame.unionByName, [column_report(read_table(spark, out, n), n) for n in SCORING_INPUTS])
 
 
 def raw_flights_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the text flight exports, add the usable lines to a flight store and write the
     unusable ones to a quarantine folder; returns the typed lines. The store is kept by
-    export file, so reading a file again replaces its lines."""
+    export file, so reading a file again replaces its lines. A file without any usable line is
+    kept as one row without a line number."""
     out = _out(spark, out_dir, "raw-ingest")
     raw_lines = read_table(spark, tables_dir, "flights_raw")
     typed = raw.ingest_flights(raw_lines)
-    (typed.hint("rebalance", F.col("source_file")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    stored = typed.unionByName(raw.unusable_files(raw_lines), allowMissingColumns=True)
+    (stored.hint("rebalance", F.col("source_file")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(os.path.join(out, "flights")))
     raw.quarantined_lines(raw_lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return typed
@@ -236,3 +299,7 @@ def streaming_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str |
                            complete_through=None) -> DataFrame:
     return daily_stream.streaming_daily_scores(spark, tables_dir, _out(spark, out_dir, "daily-stream"),
                                                complete_through)
+
+
+def silent_flights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return silence.silent_flights(spark, tables_dir, _out(spark, out_dir, "silence"))

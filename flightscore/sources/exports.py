@@ -44,16 +44,16 @@ def write_day_partitions(df: DataFrame, path: str) -> None:
      .partitionBy(DAY).parquet(path))
 
 
-def _has_days(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    days = jvm.org.apache.hadoop.fs.Path(path, f"{DAY}=*")
-    found = days.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(days)
+def folder_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, matches anything in its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return found is not None and len(found) > 0
 
 
 def read_day_partitions(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The columns of `schema` from a day-partitioned store; empty if no day is stored yet."""
     empty = spark.createDataFrame([], schema)
-    if not _has_days(spark, path):
+    if not folder_exists(spark, f"{path}/{DAY}=*"):
         return empty
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema])

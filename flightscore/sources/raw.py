@@ -66,3 +66,9 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
     lines = _not_header(raw)
     return lines.where(parsed_day(F.col(DAY_COLUMN)).isNull()).select(
         "source_file", "line_number", F.col(DAY_COLUMN).alias("raw_day"))
+
+
+def unusable_files(raw: DataFrame) -> DataFrame:
+    """The names of files without a usable line."""
+    usable = F.max(parsed_day(F.col(DAY_COLUMN)).isNotNull() & F.coalesce(F.col("company_id") != "company_id", F.lit(True)))
+    return raw.groupBy("source_file").agg(usable.alias("usable")).where("NOT usable").select("source_file")

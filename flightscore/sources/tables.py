@@ -69,7 +69,7 @@ SCORING_INPUTS = ["flights", "pnr_flights", "pnr_remarks", "bags", "airports"]
 # Columns a table cannot do without; any other declared column may be absent and reads as null.
 REQUIRED: dict[str, list[str]] = {
     "flights": [f.name for f in FLIGHTS.fields],
-    "pnr_flights": ["company_id", "flight_number", "scheduled_departure_date_local",
+    "pnr_flights": ["record_locator", "company_id", "flight_number", "scheduled_departure_date_local",
                     "total_pax", "lap_child_count", "basic_economy_ind", "is_child",
                     "is_stroller_user"],
     "pnr_remarks": ["flight_number", "special_service_request"],
@@ -85,6 +85,8 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+#: CSV options that keep text as it is.
+KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 STRICT_COLUMNS = {"scheduled_departure_date_local"}
 
 
@@ -115,10 +117,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a delimited export with a header: every column as text, then typed by name;
-    unparseable values become null and an unparseable departure day fails the read."""
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    """Read a CSV export with a header: every column as text, then typed by name.
+
+    Quoted text may hold commas, line breaks and doubled quotes, and a quoted empty text is
+    not null. A column that is missing, or files of one export whose columns differ in order,
+    fail the read, as does an unreadable departure day; other unreadable values become null.
+    A file is read by one task, so large exports should come in several files.
+    """
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False)
+           .option("multiLine", True).option("escape", '"').options(**KEEP_TEXT).csv(path))
+    missing = [c for c in SCHEMAS[name].names if c not in raw.columns]
+    if missing:
+        raise ValueError(f"the export of {name} lacks columns {missing}")
     return conform(raw, name, lenient=True)
 
 

@@ -15,9 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from flightscore.functions.features import DAY
+from flightscore.sources.exports import folder_exists
 
 
 def write_epoch(batch: DataFrame, path: str, epoch_id: int) -> None:
@@ -35,10 +35,9 @@ def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFr
 def latest_per_key(spark: SparkSession, path: str, key_cols: list[str], value_cols: list[str],
                    schema: T.StructType) -> DataFrame:
     """The newest changelog row of every key."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
+    if not folder_exists(spark, f"{path}/epoch=*"):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(path)
     newest = log.groupBy(*key_cols).agg(
         F.max_by(F.struct(*value_cols), F.col("epoch")).alias("_v"))
     return newest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols])

@@ -13,12 +13,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightscore.functions.features import DAY, KEY
 from flightscore.operators import features as feat
 from flightscore.operators import scoring
-from flightscore.operators.versions import day_versions, outdated, record
+from flightscore.operators.versions import current, day_versions, outdated, record
 from flightscore.sources.exports import read_day_partitions, write_day_partitions
 from flightscore.sources.storage import materialize
 from flightscore.sources.tables import SCHEMAS, Inputs, read_table, table_path
@@ -35,10 +34,7 @@ def streaming_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str, c
     inputs = Inputs(staged["flights"], staged["pnr_flights"], staged["pnr_remarks"], staged["bags"],
                     read_table(spark, tables_dir, "airports"))
     output, versions_store = os.path.join(out_dir, "scores"), os.path.join(out_dir, "versions")
-    versions = day_versions(inputs)
-    if complete_through is not None:
-        versions = versions.where(F.col(DAY) <= F.to_date(F.lit(str(complete_through))))
-    todo = outdated(spark, versions, versions_store)
+    todo = outdated(spark, day_versions(inputs), versions_store, last_day=complete_through)
 
     def pick(df: DataFrame) -> DataFrame:
         return df.join(todo, DAY, "left_semi")
@@ -49,4 +45,4 @@ def streaming_daily_scores(spark: SparkSession, tables_dir: str, out_dir: str, c
     scores = scoring.rank_batch(table).select(*RESULT_COLUMNS)
     write_day_partitions(scores, output)
     record(todo, versions_store)
-    return read_day_partitions(spark, output, scores.schema)
+    return current(spark, read_day_partitions(spark, output, scores.schema), versions_store)

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightscore.functions.features import ACTUAL_DEP, DAY, KEY
-from flightscore.operators.versions import content_sum
+from flightscore.operators.versions import InputFiles, content_sum, current, on_days, outdated, record
 from flightscore.sources.exports import read_day_partitions, write_day_partitions
-from flightscore.sources.storage import materialize
 from flightscore.sources.tables import FLIGHT_UPDATES, FLIGHTS, conform, table_path
 from flightscore.streaming.changelog import latest_per_key, run_available, stage_stream, stream_table, write_epoch
 
@@ -75,34 +74,26 @@ def flight_status_latest(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return latest_per_key(spark, log, KEY, STATUS_COLUMNS, schema)
 
 
-def _on_days(df: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows of `df` on the listed days, where a null day is a day like any other."""
-    wanted = days.select(F.col(DAY).alias("_day"))
-    return df.join(wanted, F.col(DAY).eqNullSafe(F.col("_day")), "left_semi")
-
-
 def flight_status_upsert(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Merge the feed into a stored copy of the flight table, partitioned by day.
 
     New messages are staged by day as they came. Then each day whose flights or messages
     changed since it was last merged is merged again, so new flights enter, late messages
-    count, and a stopped run is made good by the next. Messages for unknown flights are
-    listed, whole, in `unknown_flight_messages`.
+    count, withdrawn days go, and a stopped run is made good by the next. Messages for unknown
+    flights are listed, whole, in `unknown_flight_messages`. Without any change nothing is written.
     """
-    flights = conform(spark.read.parquet(table_path(tables_dir, "flights")), "flights")
-    messages = stage_stream(spark, table_path(tables_dir, "flight_updates"), FLIGHT_UPDATES, out_dir, "flight_updates")
     store, merged = os.path.join(out_dir, "flights"), os.path.join(out_dir, "merged_days")
-
-    heard = messages.groupBy(F.col(DAY).alias("_day")).agg(F.count(F.lit(1)).alias("_messages"))
-    days = flights.groupBy(DAY).agg(content_sum(*flights.columns).alias("_rows"))
-    now = days.join(heard, F.col(DAY).eqNullSafe(F.col("_day")), "left").select(
-        DAY, F.xxhash64("_rows", "_messages").alias("version"))
-    known = read_day_partitions(spark, merged, now.schema).select(F.col(DAY).alias("_day"), F.col("version").alias("_v"))
-    todo = materialize(now.join(known, F.col(DAY).eqNullSafe(F.col("_day")) & (F.col("version") == F.col("_v")),
-                                "left_anti"))
-
-    write_day_partitions(apply_status(_on_days(flights, todo), times_aggregate(_on_days(messages, todo))), store)
-    write_day_partitions(todo, merged)
-    messages.join(flights.select(*KEY).distinct(), KEY, "left_anti").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "unknown_flight_messages"))
-    return read_day_partitions(spark, store, FLIGHTS)
+    files = InputFiles(spark, [table_path(tables_dir, n) for n in ("flights", "flight_updates")], "status", os.path.join(out_dir, "merged_files"))
+    if not files.unchanged():
+        flights = conform(spark.read.parquet(table_path(tables_dir, "flights")), "flights")
+        messages = stage_stream(spark, table_path(tables_dir, "flight_updates"), FLIGHT_UPDATES, out_dir, "flight_updates")
+        heard = messages.groupBy(F.col(DAY).alias("_day")).agg(F.count(F.lit(1)).alias("_messages"))
+        days = flights.groupBy(DAY).agg(content_sum(*flights.columns).alias("_rows"))
+        now = days.join(heard, F.col(DAY).eqNullSafe(F.col("_day")), "left").select(DAY, F.xxhash64("_rows", "_messages").alias("version"))
+        todo = outdated(spark, now, merged)
+        write_day_partitions(apply_status(on_days(flights, todo), times_aggregate(on_days(messages, todo))), store)
+        record(todo, merged)
+        messages.join(flights.select(*KEY).distinct(), KEY, "left_anti").write.mode("overwrite").parquet(
+            os.path.join(out_dir, "unknown_flight_messages"))
+        files.note()
+    return current(spark, read_day_partitions(spark, store, FLIGHTS), merged)
