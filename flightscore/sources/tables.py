@@ -87,6 +87,8 @@ def table_path(base: str, name: str) -> str:
 
 #: CSV options that keep text as it is.
 KEEP_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: What the reader puts in for a missing value. With the default, a quoted empty text would be null as well.
+NO_VALUE = "\0no value\0"
 STRICT_COLUMNS = {"scheduled_departure_date_local"}
 
 
@@ -125,7 +127,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     A file is read by one task, so large exports should come in several files.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False)
-           .option("multiLine", True).option("escape", '"').options(**KEEP_TEXT).csv(path))
+           .option("multiLine", True).option("escape", '"').option("nullValue", NO_VALUE).options(**KEEP_TEXT).csv(path))
     missing = [c for c in SCHEMAS[name].names if c not in raw.columns]
     if missing:
         raise ValueError(f"the export of {name} lacks columns {missing}")
