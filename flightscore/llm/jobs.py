@@ -71,10 +71,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in every document: counts, all spans, and a digest of the base rules' spans."""
+def document_secrets(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in every document: counts, all spans, and a digest of the base rules' spans.
+
+    With a `ledger_dir`, contents that an earlier run with the same folder scanned are not
+    scanned again.
+    """
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    ledger = materialize(secret_scan.scan(docs))
+    ledger = secret_scan.extended(docs, ledger_dir or work_dir(spark, "secret-ledger"))
     base = F.array(*map(F.lit, ("assign", "access", "hex")))
     found = secret_scan.by_path(docs, secret_scan.findings(ledger)).select("doc_id", "secrets")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

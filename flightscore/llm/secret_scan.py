@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightscore.llm.quality import let
+from flightscore.sources.exports import folder_exists
 
 
 class Rule(NamedTuple):
@@ -42,6 +43,7 @@ RULES = [
 ]
 
 HITS = "array<struct<kind:string,version:int,nth:int,gap:int,chars:int,kept:boolean>>"
+LEDGER = f"blob string, rules array<string>, hits {HITS}"
 
 
 def blob_id(text: Column) -> Column:
@@ -84,6 +86,17 @@ def scan(docs: DataFrame, ledger: DataFrame | None = None, rules: list[Rule] | N
     return blobs.select("blob", "rules", F.flatten(F.array(*[F.coalesce(x, none) for x in each])).alias("hits"))
 
 
+def extended(docs: DataFrame, folder: str) -> DataFrame:
+    """The ledger kept in `folder`, after a scan of the contents of `docs` that it lacked.
+
+    Rows are only ever added. If a run stops halfway, the next one scans what is missing.
+    """
+    spark = docs.sparkSession
+    earlier = spark.read.schema(LEDGER).parquet(folder) if folder_exists(spark, f"{folder}/*.parquet") else None
+    scan(docs, earlier).write.mode("append").parquet(folder)
+    return spark.read.schema(LEDGER).parquet(folder)
+
+
 def findings(ledger: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """One row per secret: blob, kind, start and end in code points, end exclusive.
 
@@ -103,10 +116,21 @@ def by_path(docs: DataFrame, found: DataFrame, rules: list[Rule] | None = None)
     kinds = [r.kind for r in (RULES if rules is None else rules)]
     place = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind")).cast("int")
     spans = found.groupBy(F.col("blob").alias("_blob")).agg(
-        F.sort_array(F.collect_list(F.struct("start", place.alias("place"), "kind", "end"))).alias("secrets"))
+        F.sort_array(F.collect_list(F.struct("start", place.alias("place"), "kind", "end"))).alias("_spans"))
     none = F.array().cast("array<struct<start:bigint,place:int,kind:string,end:bigint>>")
-    return (docs.withColumn("_id", blob_id(F.col("text"))).join(spans, F.col("_id") == F.col("_blob"), "left")
-            .select(*[docs[c] for c in docs.columns if c != "secrets"], F.coalesce(spans["secrets"], none).alias("secrets")))
+
+    # Contents that more than one row in 1,000 holds, so fewer than 1,000. Their rows are dealt
+    # over all partitions, and their spans are sent to each.
+    rows = docs.drop("secrets").withColumn("_id", blob_id(F.col("text")))
+    frequent = F.broadcast(rows.groupBy(F.col("_id").alias("_many")).count().filter(F.col("count") > docs.count() / 1000).select("_many"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deal = F.when(F.col("_many").isNotNull(), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))).otherwise(0)
+    rows = rows.join(frequent, F.col("_id") == F.col("_many"), "left").withColumn("_deal", deal.cast("int"))
+    last = F.when(F.col("_many").isNotNull(), parts - 1).otherwise(0)
+    spans = spans.join(frequent, F.col("_blob") == F.col("_many"), "left").select(
+        "_blob", "_spans", F.explode(F.sequence(F.lit(0), last)).alias("_part"))
+    return (rows.join(spans, (F.col("_id") == F.col("_blob")) & (F.col("_deal") == F.col("_part")), "left")
+            .select(*[c for c in docs.columns if c != "secrets"], F.coalesce("_spans", none).alias("secrets")))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:

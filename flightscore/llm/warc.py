@@ -7,6 +7,7 @@ equal payloads are stored once; the others are `revisit` records that name the p
 digest.
 
 Archives are written and read by Spark's own file sources, so any store Spark knows will do.
+Every record is a gzip member of its own, so readers can start at any record.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 #: Bytes of a record's block in one segment, and records of one archive file.
-SEGMENT = 1 << 18
+SEGMENT = 1 << 14
 FILE_RECORDS = 1000
 CHUNK = 1 << 14
+#: Bytes that one gzip member holds at most. As it is below 2**24, the last byte of a member,
+#: the highest of its length, is always zero.
+MEMBER = 1 << 23
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SEGMENTS = "record_id string, segment int, total long, type string, page_id long, url string, digest string, block binary"
 RECORD = "struct<payload:binary,digest:string,complete:boolean>"
@@ -62,8 +67,8 @@ def http_payload(message: bytes) -> bytes:
     return unchunked(body) if b"transfer-encoding: chunked" in head.lower() else body
 
 
-def records_of(page_id: int | None, url: str | None, html: str | None, revisit: bool) -> Iterator[bytes]:
-    """The WARC records of one page, without the two line ends that close each record."""
+def records_of(page_id: int | None, url: str | None, html: str | None, revisit: bool, date: str) -> Iterator[bytes]:
+    """The WARC records of one page."""
     payload = (html or "").encode("utf-8", "replace")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
     block = http + (b"" if revisit else chunked(payload))
@@ -72,6 +77,7 @@ def records_of(page_id: int | None, url: str | None, html: str | None, revisit:
     for n, part in enumerate(parts, 1):
         fields = {"WARC-Type": "continuation" if n > 1 else "revisit" if revisit else "response",
                   "WARC-Record-ID": first if n == 1 else f"<urn:uuid:{uuid.uuid4()}>",
+                  "WARC-Date": date,
                   "WARC-Target-URI": "".join(c if c.isprintable() else "%%%02X" % ord(c) for c in url or ""),
                   "Content-Type": "application/http; msgtype=response"}
         if n == 1:
@@ -82,7 +88,11 @@ def records_of(page_id: int | None, url: str | None, html: str | None, revisit:
             fields |= {"WARC-Segment-Origin-ID": first} if n > 1 else {}
             fields |= {"WARC-Segment-Total-Length": str(len(block))} if n == len(parts) else {}
         fields["Content-Length"] = str(len(part))
-        yield b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode("utf-8", "replace") + b"\r\n" + part
+        yield b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode("utf-8", "replace") + b"\r\n" + part + b"\r\n\r\n"
+
+
+def gzipped(record: bytes) -> bytes:
+    return b"".join(gzip.compress(record[i:i + MEMBER], 5, mtime=0) for i in range(0, len(record), MEMBER))
 
 
 def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) -> None:
@@ -91,7 +101,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     Among pages with equal payloads of at least `min_revisit_bytes`, the one with the largest
     page_id is a response and the others revisit it. Null html is an empty payload. Rows that
     repeat a page_id and its payload are archived alike; a null page_id counts as smallest.
+    The records' date is the moment of this call.
     """
+    date = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("same"))
     shared = (pages.filter(F.octet_length("html") >= min_revisit_bytes).groupBy(F.col("same").alias("_same"))
@@ -102,11 +114,12 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                records = list(records_of(*[c[row].as_py() for c in batch.columns]))
+                # The writer ends each record with the zero byte that is left out here.
+                records = [gzipped(r)[:-1] for r in records_of(*[c[row].as_py() for c in batch.columns], date)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     (marked.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(folder))
+     .write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", FILE_RECORDS).text(folder))
 
 
 def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -176,6 +178,19 @@ def test_ledger_scans_only_what_is_new(spark):
     assert {tuple(r["rules"]) for r in again.collect()} == {("hex/2",)}
 
 
+def test_a_second_run_scans_nothing(spark, tmp_path):
+    # Made-up credentials. Half of all rows hold the same one.
+    rows = [(i, "token = abcdefghijkl12" if i % 2 else f"line {i}", "x") for i in range(40)]
+    df = spark.createDataFrame(rows, "path long, text string, secrets string")
+    for new in (rows, []):
+        before = spark.read.schema(secret_scan.LEDGER).parquet(str(tmp_path / "ledger")).count() if not new else 0
+        ledger = secret_scan.extended(df, str(tmp_path / "ledger"))
+        assert ledger.count() - before == len({text for _, text, _ in new})
+        found = secret_scan.by_path(df, secret_scan.findings(ledger)).collect()
+        assert sorted((r["path"], len(r["secrets"])) for r in found) == [(i, i % 2) for i in range(40)]
+    assert secret_scan.by_path(df.limit(0), secret_scan.findings(ledger)).count() == 0
+
+
 def test_nothing_of_a_private_key_stays(spark):
     # Made-up keys.
     rng = random.Random(7)
@@ -217,12 +232,13 @@ def test_quality_rules_on_odd_texts(docs):
 def test_archives_reassemble_segments(spark, tmp_path, monkeypatch):
     pages = [(1, "http://a", "é" * 1000), (2, "http://a\r\nb", "é" * 1000), (3, None, None), (4, "u", ""), (None, "v", "x" * 5000), (5, "w", "y\r\n\r\nz")]
     monkeypatch.setattr(warc, "SEGMENT", 301)
-    files = [b"\r\n\r\n".join([*warc.records_of(*p, False), b""]) for p in pages]
+    date = "2025-01-27T00:00:00Z"
+    files = [b"".join(warc.records_of(*p, False, date)) for p in pages]
     parsed = [r for f in files for r in warc.parse_archive(f)]
-    assert sum(f["warc-type"] == "continuation" for f, _ in parsed) > 10
+    assert sum(f["warc-type"] == "continuation" for f, _ in parsed) > 10 and {f["warc-date"] for f, _ in parsed} == {date}
     for n, f in enumerate(files[:5]):
         (tmp_path / f"{n}.warc").write_bytes(f)
-    (tmp_path / "5.warc").write_bytes(b"\r\n\r\n".join([*warc.records_of(9, "cut", "q" * 900, False)][:-1] + [b""]))
+    (tmp_path / "5.warc").write_bytes(b"".join([*warc.records_of(9, "cut", "q" * 900, False, date)][:-1]))
     got = {r["page_id"]: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
     assert all(bytes(got[p]["payload"]).decode() == (h or "") for p, _, h in pages[:5])
     assert not got[9]["complete"] and got[9]["payload"] is None
@@ -230,6 +246,17 @@ def test_archives_reassemble_segments(spark, tmp_path, monkeypatch):
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), out)
     kinds = {r["page_id"]: r["record_type"] for r in warc.read_archives(spark, out).collect()}
     assert kinds == {1: "revisit", 2: "response", 3: "revisit", 4: "response", None: "response", 5: "response"}
+    for file in Path(out).glob("part-*"):
+        rest, starts = file.read_bytes(), []
+        while rest:
+            member = zlib.decompressobj(31)
+            starts.append(member.decompress(rest)[:9])
+            assert member.eof
+            rest = member.unused_data
+        assert set(starts) <= {b"WARC/1.1\r"}  # every record can be read by itself
+    empty = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archives(empty, str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
 @pytest.fixture(scope="module")
