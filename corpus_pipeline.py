@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightscore.llm import jobs, language, packing, quality, secret_scan, simhash
-from flightscore.sources.storage import materialize
+from flightscore.sources.storage import materialize, work_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in texts by a mark; n_chars follows the new text where it changed."""
-    ledger = materialize(secret_scan.scan(docs))
+    """Replace secrets in texts by a mark; n_chars follows the new text where it changed.
+
+    If the session setting `flightscore.secret.ledger` names a folder, contents that earlier
+    runs scanned are not scanned again.
+    """
+    ledger = secret_scan.extended(docs, spark.conf.get("flightscore.secret.ledger", None) or work_dir(spark, "secret-ledger"))
     found = secret_scan.by_path(docs, secret_scan.findings(ledger))
     text = secret_scan.redacted(F.col("text"), F.col("secrets"))
     clean = found.withColumn("_text", text)
