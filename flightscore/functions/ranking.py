@@ -112,6 +112,19 @@ def attach_rank_stats(df: DataFrame, group_cols: Sequence[str], value_col: str,
     return dealt.join(rare, [*keys, "_deal"], "left").select(*df.columns, *[found[c].alias(c) for c in STATS])
 
 
+def count_around(df: DataFrame, among: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Add `n_below` and `n_above`: how many rows of `among` in the same group have a smaller or
+    a larger value than the row of `df`. Both are null where the group or the value is.
+
+    `among` has the group columns and `value_col`. `df` is read twice.
+    """
+    keys = [*group_cols, value_col]
+    both = among.select(*keys, F.lit(1).alias("_n")).unionByName(df.select(*keys, F.lit(0).alias("_n")))
+    counts = both.where(_all_present(keys)).groupBy(*keys).agg(F.sum("_n").alias("_n"))
+    placed = running_sums(store_ordered(counts, group_cols, value_col), group_cols, value_col, {"n_below": "_n"}, {"_all": "_n"})
+    return df.join(placed.select(*keys, "n_below", (F.col("_all") - F.col("n_below") - F.col("_n")).alias("n_above")), keys, "left")
+
+
 def exact_quantiles(df: DataFrame, value_col: str, quantiles: dict[str, float],
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (position

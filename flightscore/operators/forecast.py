@@ -1,4 +1,4 @@
-"""How likely a departure is to leave late, and whether the daily scores foresaw delays."""
+"""What to expect of coming departures: delays and passengers; and whether the daily scores foresaw delays."""
 
 from __future__ import annotations
 
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from flightscore.functions.features import DAY, FEATURES, KEY, delay_minutes
 from flightscore.functions.ranking import attach_rank_stats
 from flightscore.operators.scoring import ROW_ID, with_row_id
+from flightscore.operators.totals import passenger_totals
 from flightscore.sources.storage import materialize
 
 #: A departure is late when it leaves more than so many minutes after its time.
 LATE_MINUTES = 15
+#: How much the mean flight says about a coming one, in shares of a flight's bookings.
+MEAN_FLIGHT = 0.05
 
 
 def delay_risk(features: DataFrame, as_of) -> DataFrame:
@@ -75,3 +78,31 @@ def score_backtest(scored: DataFrame) -> DataFrame:
         DAY, "departed_flights", "late_flights", "difficult_flights", "late_difficult_flights",
         share("late_difficult_flights", "difficult_flights")("precision"), share("late_difficult_flights", "late_flights")("recall"),
         "difficult_delay", "other_delay", "rank_correlation")
+
+
+def passenger_forecast(flights: DataFrame, bookings: DataFrame, as_of) -> DataFrame:
+    """The passengers that each departure after day `as_of` has so far, and will have in the end.
+
+    Departures up to `as_of` show what share of all passengers had booked so many days before.
+    With that share, the bookings so far tell the final number; the fewer passengers book so
+    early, the more a flight is taken to be like the mean one. Bookings made after `as_of` have
+    no influence; those without a date count as made. Without past bookings the forecast is
+    what is booked.
+    """
+    day = F.to_date(F.lit(str(as_of)))
+    known = bookings.where(F.col("pnr_creation_date").isNull() | (F.col("pnr_creation_date") <= day))
+    coming = flights.where(F.col(DAY) > day).select(*KEY).distinct().join(
+        passenger_totals(known.where(F.col(DAY) > day)).select(*KEY, F.col("total_pax").alias("booked_pax")), KEY, "left")
+    coming = coming.fillna({"booked_pax": 0}).withColumn("_days", F.datediff(DAY, day))
+
+    # The next three have one row, one per length of time before a departure, and one per coming day.
+    past = flights.where(F.col(DAY) <= day).select(*KEY).distinct().agg(F.count(F.lit(1)).alias("_flights"))
+    curve = known.where(F.col(DAY) <= day).groupBy(F.datediff(DAY, "pnr_creation_date").alias("_ahead")).agg(F.sum("total_pax").alias("_pax"))
+    ahead = flights.where(F.col(DAY) > day).select(F.datediff(DAY, day).alias("_days")).distinct()
+    early = F.col("_ahead").isNull() | (F.col("_ahead") >= F.col("_days"))
+    shares = (ahead.crossJoin(F.broadcast(curve)).groupBy("_days")
+              .agg((F.sum(F.when(early, F.col("_pax")).otherwise(0)) / F.sum("_pax")).alias("_share"), F.sum("_pax").alias("_all"))
+              .crossJoin(F.broadcast(past)).select("_days", "_share", F.try_divide("_all", "_flights").alias("_mean")))
+    size = (F.col("booked_pax") + MEAN_FLIGHT * F.col("_mean")) / (F.col("_share") + MEAN_FLIGHT)
+    return coming.join(F.broadcast(shares), "_days", "left").select(
+        *KEY, "booked_pax", (F.col("booked_pax") + F.coalesce((1 - F.col("_share")) * size, F.lit(0.0))).alias("expected_pax"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightscore.functions import features as fx
 from flightscore.functions.features import DEST, KEY
 from flightscore.operators import features as feat
-from flightscore.operators import insights, models, profiles, quality, reports, scoring, shifts, stations, totals
+from flightscore.operators import forecast, insights, models, profiles, quality, reports, scoring, shifts, stations, totals
 from flightscore.sources.storage import materialize
 from flightscore.sources.tables import Inputs, input_row_counts, load_inputs, read_table
 
@@ -236,6 +236,10 @@ def ramp_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.ramp_congestion(read_table(spark, tables_dir, "flights"))
 
 
+def passenger_forecast(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return forecast.passenger_forecast(read_table(spark, tables_dir, "flights"), read_table(spark, tables_dir, "pnr_flights"), as_of)
+
+
 def delay_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stations.delay_spillover(read_table(spark, tables_dir, "flights"))
 

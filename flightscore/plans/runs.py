@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flightscore.functions.features import DAY, FEATURES, KEY
 from flightscore.operators import features as feat
-from flightscore.operators import assistance, forecast, models, reports, scoring
+from flightscore.operators import assistance, forecast, models, planning, reports, scoring
 from flightscore.operators.quality import column_report
 from flightscore.operators.versions import InputFiles, current, day_versions, outdated, record
 from flightscore.plans import jobs
@@ -225,6 +225,16 @@ def daily_score_backtest(spark: SparkSession, tables_dir: str, out_dir: str | No
     return forecast.score_backtest(daily_scoring_run(spark, tables_dir, out_dir))
 
 
+def support_team_plan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Support teams for the Difficult departures of the stored daily scores."""
+    return planning.support_team_plan(daily_scoring_run(spark, tables_dir, out_dir))
+
+
+def ground_time_fixes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the stored daily score of each tight turn would change with its minimum turn time."""
+    return planning.ground_time_fixes(daily_scoring_run(spark, tables_dir, out_dir))
+
+
 def assistance_by_departure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Special service requests per departure; those of no departure are written to `unassigned_requests`."""
     remarks, bookings = read_table(spark, tables_dir, "pnr_remarks"), read_table(spark, tables_dir, "pnr_flights")
