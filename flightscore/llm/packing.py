@@ -60,11 +60,11 @@ def _tokenizer(tokenizer_json: str) -> Tokenizer:
     return tokenizer
 
 
-def token_ids(text: str, tokenizer_json: str) -> list[int]:
+def token_ids(text: str, tokenizer_json: str) -> np.ndarray:
     """The ids of a text of any length. tiktoken is the faster of two libraries that agree."""
     if len(text) < LONG_TEXT:
-        return _encoding(tokenizer_json).encode_ordinary(text)
-    return _tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids
+        return np.array(_encoding(tokenizer_json).encode_ordinary(text), np.int32)
+    return np.array(_tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids, np.int32)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -77,21 +77,24 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
     """
     shipped = text_to_workers(tokenizer_json)
 
-    types = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int32())]
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.array([end_id], np.int32)
         for batch in batches:
-            rows, held = [], 0
+            rows, ids, held = [], [], 0
             for row, text in enumerate(batch.column("text")):
-                ids = np.array([*token_ids(text.as_py() or "", shipped.value), end_id], np.int32)
-                ends = [*range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
-                rows += [(row, k, a, b - a, ids[a:b]) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends))]
-                held += len(ids)
+                ids += [token_ids(text.as_py() or "", shipped.value), end]
+                n = len(ids[-2]) + 1
+                ends = [*range((n - 1) % capacity + 1, n + 1, capacity)]
+                rows += [(row, k, a, b - a) for k, (a, b) in enumerate(zip([0, *ends[:-1]], ends))]
+                held += n
                 if held >= TOKENS or row == batch.num_rows - 1:
-                    row_numbers, *values = zip(*rows)
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row_numbers)), *map(pa.array, values, types)],
-                                                     ["doc_id", "piece", "start", "length", "ids"])
-                    rows, held = [], 0
+                    row_numbers, piece, start, length = np.array(rows).T
+                    offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(row_numbers)), pa.array(piece.astype(np.int32)), pa.array(start),
+                         pa.array(length.astype(np.int32)), pa.ListArray.from_arrays(offsets, np.concatenate(ids))],
+                        ["doc_id", "piece", "start", "length", "ids"])
+                    rows, ids, held = [], [], 0
 
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {PIECE}")
 
