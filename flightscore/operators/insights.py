@@ -178,9 +178,9 @@ def delay_trend_fit(scored: DataFrame) -> DataFrame:
         F.regr_slope("delay_minutes", "difficulty_score").alias("slope"),
         F.regr_intercept("delay_minutes", "difficulty_score").alias("intercept"),
         F.count(F.lit(1)).cast("long").alias("n_pairs"),
-        F.count_distinct("difficulty_score").alias("_k"),
-    ).select(F.when(F.col("_k") >= 2, F.col("slope")).alias("slope"),
-             F.when(F.col("_k") >= 2, F.col("intercept")).alias("intercept"), "n_pairs")
+        (F.max("difficulty_score") > F.min("difficulty_score")).alias("_differ"),
+    ).select(F.when(F.col("_differ"), F.col("slope")).alias("slope"),
+             F.when(F.col("_differ"), F.col("intercept")).alias("intercept"), "n_pairs")
 
 
 def delay_box_stats(scored: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def delay_box_stats(scored: DataFrame) -> DataFrame:
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo, hi = F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
     x = F.col("delay_minutes")
-    stats = d.join(q, "difficulty_class").groupBy("difficulty_class").agg(
+    stats = d.join(F.broadcast(q), "difficulty_class").groupBy("difficulty_class").agg(
         F.count(F.lit(1)).cast("long").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"), F.first("iqr").alias("iqr"),
         F.min(F.when(x >= lo, x)).alias("lower_whisker"), F.max(F.when(x <= hi, x)).alias("upper_whisker"),
