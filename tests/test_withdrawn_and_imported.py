@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from flightscore.functions.features import DAY
 from flightscore.plans import jobs, runs
-from flightscore.sources.tables import SCHEMAS, SCORING_INPUTS, read_table, table_path
+from flightscore.sources.tables import SCHEMAS, SCORING_INPUTS, read_csv_table, read_table, table_path
 from flightscore.streaming import status
 from test_late_data import copy_tables, folder, rows
 
@@ -124,3 +124,21 @@ def test_bad_exports_fail_and_leave_the_stored_tables(spark, exports):
     with pytest.raises(ValueError, match="bag_tag_unique_number"):
         runs.csv_import_run(spark, exports, out)
     assert read_table(spark, out, "pnr_remarks").count() == 3
+
+
+def test_large_csv_files_are_read_in_parts(spark, tmp_path):
+    """Made-up exports: one file of plain and quoted records, and one with a line break inside a text."""
+    path, columns = str(tmp_path / "pnr_remarks.csv"), SCHEMAS["pnr_remarks"].names
+    export(path, "plain", [f'R{i},2025-01-01,{i},"a, ""{i}"""' for i in range(5000)], columns)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        table = read_csv_table(spark, path, "pnr_remarks")
+        assert table.rdd.getNumPartitions() > 5
+        texts = {r.flight_number: r.special_service_request for r in table.collect()}
+        assert texts == {i: f'a, "{i}"' for i in range(5000)}
+        export(path, "broken", ['X,2025-01-01,-1,"b', 'c,""d"""', 'Y,2025-01-01,-2,e'], columns)
+        table = read_csv_table(spark, path, "pnr_remarks")
+        assert table.rdd.getNumPartitions() > 5
+        assert {r.flight_number: r.special_service_request for r in table.collect()} == texts | {-1: 'b\nc,"d"', -2: "e"}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
