@@ -162,3 +162,9 @@ def test_approx_quantiles_within_stated_bounds(spark, sf001):
             a = min(max(math.ceil((q - 0.01) * n), 1), n)
             b = min(max(math.ceil((q + 0.01) * n), 1), n)
             assert vals[a - 1] <= v <= vals[b - 1]
+
+
+def test_scores_at_hand_are_exported_without_scoring_again(spark, sf001, tmp_path):
+    scored = jobs._scored(spark, sf001)
+    exported = runs.batch_scoring_run(spark, str(tmp_path / "no tables"), str(tmp_path / "out"), scored)
+    assert exported.count() == scored.count() > 0
